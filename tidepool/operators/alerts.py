@@ -48,20 +48,22 @@ def rising_level_alarm(df: DataFrame, key: str = "id", ts: str = "ts", seq: str
     a level at or above the last one sets ``ts + delay`` unless one is pending,
     and a drop clears it.  At end of input a pending deadline fires.
 
-    A drop starts a new run.  Inside a run the deadlines form a chain (each one
+    Copies of a row are collapsed first.  A drop starts a new run.  Inside a
+    run the deadlines form a chain (each one
     is the first later time past the previous deadline, plus ``delay``), folded
     over the run's sorted times; the run's last deadline fires unless the next
     run starts at or before it.  Returns ``key, alarm_ts``.
     """
-    rows = df.where(F.col(value).isNotNull()).select(key, ts, seq, value).dropDuplicates([key, seq])
-    buckets = plan_buckets(rows.select(ts), ts)
+    rows = collapse_copies(df.where(F.col(value).isNotNull()).select(key, ts, seq, value))
+    buckets = plan_buckets(df.select(ts), ts)
     prev = prefix_scan(rows, [key], [ts, seq], [Prefix("_prev", "last", F.col(value), inclusive=False)],
                        buckets=buckets)
     flagged = prev.withColumn("_drop", (F.col(value) < F.coalesce(F.col("_prev"), F.lit(0.0))).cast("int"))
     runs = prefix_scan(flagged, [key], [ts, seq], [Prefix("_run", "sum", F.col("_drop"))], buckets=buckets)
     per_run = runs.groupBy(key, "_run").agg(
         F.min(ts).alias("_run_start"),
-        F.array_sort(F.collect_set(F.when(F.col("_drop") == 0, F.col(ts)))).alias("_times"),
+        # A copy right after a drop holds the level, so it counts as a non-drop row.
+        F.array_sort(F.collect_set(F.when((F.col("_drop") == 0) | (F.col(COPIES) > 1), F.col(ts)))).alias("_times"),
     )
     init = F.struct(F.lit(None).cast("long").alias("d"), F.array().cast("array<long>").alias("fired"))
 
