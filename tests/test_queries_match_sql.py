@@ -71,6 +71,8 @@ CASES = {
     "queue_publish_lines": (words.queue_publish_lines, words.QUEUE_PUBLISH_LINES_SQL),
     "sensor_log_ingest": (ingest.sensor_log_ingest, ingest.SENSOR_LOG_INGEST_SQL),
     "access_log_ingest": (ingest.access_log_ingest, traffic.VALID_ACCESS_SQL),
+    "sensor_log_quarantine": (ingest.sensor_log_quarantine, ingest.SENSOR_LOG_QUARANTINE_SQL),
+    "access_log_quarantine": (ingest.access_log_quarantine, traffic.ACCESS_LOG_QUARANTINE_SQL),
     "sensor_csv_table_scan": (ingest.sensor_csv_table_scan, ingest.SENSOR_CSV_TABLE_SCAN_SQL),
     "sensor_table_insert": (ingest.sensor_table_insert, ingest.SENSOR_TABLE_INSERT_SQL),
     "udf_map": (ingest.udf_map, ingest.UDF_MAP_SQL),

@@ -54,6 +54,16 @@ WHERE len(f) = 7 AND f[1] <> '' AND f[6] <> '' AND f[7] <> ''
   AND try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') IS NOT NULL
 """
 
+ACCESS_LOG_QUARANTINE_SQL = """
+SELECT line_no, line, reason FROM (
+  SELECT line_no, line,
+         CASE WHEN len(f) <> 7 THEN 'field_count' WHEN f[1] = '' OR f[6] = '' OR f[7] = '' THEN 'empty_field'
+              WHEN NOT regexp_full_match(f[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   OR try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') IS NULL THEN 'bad_time' END AS reason
+  FROM (SELECT line_no, line, string_split(line, ' ') AS f FROM access_log))
+WHERE reason IS NOT NULL
+"""
+
 HOT_PAGES_SQL = f"""
 WITH a AS ({VALID_ACCESS_SQL}),
 w AS (SELECT url, unnest(generate_series(((event_time - 600) // 5 + 1) * 5, (event_time // 5) * 5, 5)) AS ws FROM a),

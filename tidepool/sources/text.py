@@ -105,3 +105,18 @@ def parse_access_log(lines: DataFrame, line: str = "line", line_no: str = "line_
     )
     quarantine = tagged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
     return access, quarantine
+
+
+def read_lines(spark, path: str):
+    """Every line of the text files under ``path`` as a ``value`` column (local, HDFS or object store)."""
+    return spark.read.text(path)
+
+
+def from_collection(spark, rows, ddl: str):
+    """Literal rows as a source, with a declared schema."""
+    return spark.createDataFrame(list(rows), ddl)
+
+
+def line_stream(spark, folder: str, max_files_per_trigger: int = 1):
+    """Unbounded lines from new text files arriving in ``folder``, a bounded number of files per trigger."""
+    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
