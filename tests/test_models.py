@@ -136,3 +136,12 @@ def test_rising_level_alarm_matches_model(spark, rows):
     data = with_copies(rows)
     got = sorted((r["id"], r["alarm_ts"]) for r in alerts.rising_level_alarm(frame(spark, data)).collect())
     assert got == alarm_model(data)
+
+
+@SETTINGS
+@given(events)
+def test_rising_level_alarm_across_small_blocks(spark, rows):
+    data = with_copies(rows)
+    got = sorted((r["id"], r["alarm_ts"]) for r in
+                 alerts.rising_level_alarm(frame(spark, data), block_seconds=3).collect())
+    assert got == alarm_model(data)

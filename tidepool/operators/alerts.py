@@ -40,19 +40,25 @@ def first_event_timer(df: DataFrame, key: str, seq: str, ts: str, delay: int) ->
 
 
 def rising_level_alarm(df: DataFrame, key: str = "id", ts: str = "ts", seq: str = "seq",
-                       value: str = "vc", delay: int = 5) -> DataFrame:
+                       value: str = "vc", delay: int = 5, block_seconds: int = 3600) -> DataFrame:
     """Alarm when a key's level has not dropped for ``delay`` after it last rose or held.
 
     Per key, rows with a non-null value in ``(ts, seq)`` order; the level starts
     at 0.  A row first fires a pending deadline that lies before its time; then
     a level at or above the last one sets ``ts + delay`` unless one is pending,
-    and a drop clears it.  At end of input a pending deadline fires.
-
-    Copies of a row are collapsed first.  A drop starts a new run.  Inside a
-    run the deadlines form a chain (each one
-    is the first later time past the previous deadline, plus ``delay``), folded
-    over the run's sorted times; the run's last deadline fires unless the next
-    run starts at or before it.  Returns ``key, alarm_ts``.
+    and a drop clears it.  At end of input a pending deadline fires.  Times are
+    whole seconds.  Returns ``key, alarm_ts``.
+
+    Copies are collapsed and drops found with bucketed scans; a drop starts a
+    new run.  Inside a run the deadlines form a chain (each is the first later
+    time past the previous deadline, plus ``delay``).  The run is cut into
+    blocks of ``block_seconds``, so a block holds at most that many distinct
+    times however much data arrives.  A deadline carried into a block is below
+    ``block start + delay``, so it only decides how many of the block's first
+    times are skipped: each block is folded once per such choice, and a small
+    per-run pass over one row per block picks the right fold for every block.
+    Every deadline of a run fires except possibly the last, which fires unless
+    the next run starts at or before it.
     """
     rows = collapse_copies(df.where(F.col(value).isNotNull()).select(key, ts, seq, value))
     buckets = plan_buckets(df.select(ts), ts)
@@ -60,28 +66,47 @@ def rising_level_alarm(df: DataFrame, key: str = "id", ts: str = "ts", seq: str
                        buckets=buckets)
     flagged = prev.withColumn("_drop", (F.col(value) < F.coalesce(F.col("_prev"), F.lit(0.0))).cast("int"))
     runs = prefix_scan(flagged, [key], [ts, seq], [Prefix("_run", "sum", F.col("_drop"))], buckets=buckets)
-    per_run = runs.groupBy(key, "_run").agg(
-        F.min(ts).alias("_run_start"),
-        # A copy right after a drop holds the level, so it counts as a non-drop row.
-        F.array_sort(F.collect_set(F.when((F.col("_drop") == 0) | (F.col(COPIES) > 1), F.col(ts)))).alias("_times"),
-    )
-    init = F.struct(F.lit(None).cast("long").alias("d"), F.array().cast("array<long>").alias("fired"))
+    starts = runs.groupBy(key, "_run").agg(F.min(ts).alias("_run_start"))
+    # A copy right after a drop holds the level, so it also sets a deadline.
+    setters = runs.where((F.col("_drop") == 0) | (F.col(COPIES) > 1)).select(key, "_run", ts)
+    blocks = setters.groupBy(key, "_run", F.floor(F.col(ts) / block_seconds).cast("long").alias("_blk")).agg(
+        F.array_sort(F.collect_set(ts)).alias("_t"))
+    start = F.col("_blk") * block_seconds
+    blocks = blocks.withColumn("_head", F.filter("_t", lambda x: x < start + delay))
+
+    init = F.struct(F.lit(None).cast("long").alias("d"), F.array().cast("array<long>").alias("set"))
 
     def step(acc: Column, t: Column) -> Column:
         d = acc["d"]
-        return (
-            F.when(d.isNull(), F.struct((t + delay).alias("d"), acc["fired"].alias("fired")))
-            .when(t > d, F.struct((t + delay).alias("d"), F.concat(acc["fired"], F.array(d)).alias("fired")))
-            .otherwise(acc)
-        )
-
-    folded = per_run.withColumn("_acc", F.aggregate("_times", init, step))
-    nxt = per_run.select(F.col(key).alias("_nk"), (F.col("_run") - 1).alias("_nr"), F.col("_run_start").alias("_next"))
-    joined = folded.join(nxt, (folded[key] == nxt["_nk"]) & (folded["_run"] == nxt["_nr"]), "left")
-    pending = F.col("_acc.d")
-    last_fires = pending.isNotNull() & (F.col("_next").isNull() | (F.col("_next") > pending))
-    alarms = F.when(last_fires, F.concat(F.col("_acc.fired"), F.array(pending))).otherwise(F.col("_acc.fired"))
-    return joined.select(key, F.explode(alarms).alias("alarm_ts"))
+        moved = F.struct((t + delay).alias("d"), F.concat(acc["set"], F.array(t + delay)).alias("set"))
+        return F.when(d.isNull() | (t > d), moved).otherwise(acc)
+
+    variants = F.transform(F.sequence(F.lit(0), F.size("_head")),
+                           lambda j: F.aggregate(F.slice(F.col("_t"), j + 1, F.size("_t") + 1), init, step))
+    blocks = blocks.withColumn("_v", variants)
+
+    chain_init = F.struct(F.lit(None).cast("long").alias("p"),
+                          F.array().cast("array<struct<blk:bigint,j:int>>").alias("cls"))
+
+    def link(acc: Column, b: Column) -> Column:
+        p = acc["p"]
+        j = F.when(p.isNull(), F.lit(0)).otherwise(F.size(F.filter(b["head"], lambda x: x <= p)))
+        exit_d = F.get(b["exits"], j)
+        return F.struct(F.coalesce(exit_d, p).alias("p"),
+                        F.concat(acc["cls"], F.array(F.struct(b["blk"].alias("blk"), j.alias("j")))).alias("cls"))
+
+    summary = blocks.select(key, "_run", F.struct(F.col("_blk").alias("blk"), F.col("_head").alias("head"),
+                                                  F.transform("_v", lambda v: v["d"]).alias("exits")).alias("_b"))
+    chains = summary.groupBy(key, "_run").agg(F.array_sort(F.collect_list("_b")).alias("_bs"))
+    chains = chains.withColumn("_c", F.aggregate("_bs", chain_init, link)).select(
+        key, "_run", F.col("_c.p").alias("_last"), F.explode("_c.cls").alias("_cls"))
+    chosen = chains.select(key, "_run", "_last", F.col("_cls.blk").alias("_blk"), F.col("_cls.j").alias("_j"))
+    picked = chosen.join(blocks.select(key, "_run", "_blk", "_v"), [key, "_run", "_blk"])
+    deadlines = picked.select(key, "_run", "_last", F.explode(F.get(F.col("_v"), F.col("_j"))["set"]).alias("alarm_ts"))
+    nxt = starts.select(key, (F.col("_run") - 1).alias("_run"), F.col("_run_start").alias("_next"))
+    out = deadlines.join(nxt, [key, "_run"], "left")
+    fires = (F.col("alarm_ts") < F.col("_last")) | F.col("_next").isNull() | (F.col("_next") > F.col("alarm_ts"))
+    return out.where(fires).select(key, "alarm_ts")
 
 
 def click_cap(df: DataFrame, keys: Sequence[str] = ("user_id", "ad_id"), seq: str = "seq", ts: str = "ts",
