@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidepool.operators import aggregates, alerts, joins, lateness, patterns, windows
+from tidepool.operators import aggregates, alerts, joins, lateness, patterns, transforms, windows
 
 
 def rows(df, *cols):
@@ -112,6 +112,13 @@ def test_word_split_keeps_inner_empty_pieces(spark):
     assert rows(toks, "line_no", "pos", "word") == [(1, 0, "a"), (1, 1, ""), (1, 2, "b"), (2, 0, "")]
 
 
+def test_flat_map_split_pieces(spark):
+    lines = spark.createDataFrame([(1, "a,,b,"), (2, ""), (3, ",,"), (4, ",x, y")], "line_no bigint, line string")
+    got = transforms.flat_map_split(lines, "line", ",", keep=["line_no"])
+    assert rows(got, "line_no", "pos", "piece") == [(1, 0, "a"), (1, 1, ""), (1, 2, "b"), (2, 0, ""),
+                                                    (4, 0, ""), (4, 1, "x"), (4, 2, " y")]
+
+
 def cep(spark):
     """Ten made-up readings with two equal times, so seq breaks the tie."""
     data = [("sensor_1", 1, 10.0), ("sensor_2", 2, 20.0), ("sensor_1", 3, 10.0), ("sensor_2", 4, 40.0),

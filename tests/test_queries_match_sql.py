@@ -69,6 +69,7 @@ CASES = {
     "running_word_count": (words.running_word_count, words.RUNNING_WORD_COUNT_SQL),
     "word_hash_upsert": (words.word_hash_upsert, words.WORD_HASH_UPSERT_SQL),
     "queue_publish_lines": (words.queue_publish_lines, words.QUEUE_PUBLISH_LINES_SQL),
+    "flat_map": (ingest.flat_map, ingest.FLAT_MAP_SQL),
     "sensor_log_ingest": (ingest.sensor_log_ingest, ingest.SENSOR_LOG_INGEST_SQL),
     "access_log_ingest": (ingest.access_log_ingest, traffic.VALID_ACCESS_SQL),
     "sensor_log_quarantine": (ingest.sensor_log_quarantine, ingest.SENSOR_LOG_QUARANTINE_SQL),

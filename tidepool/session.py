@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,10 +29,18 @@ def build_session(app_name: str = "tidepool", master: str | None = None, conf: d
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, taken from ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, taken from ``spark.checkpoint.dir``.
+
+    A single-machine (``local``) session without the setting gets a fresh
+    folder of its own, since there every task sees the same disk; any other
+    session must name one that every executor can reach.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        base = tempfile.mkdtemp(prefix="tidepool-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 
