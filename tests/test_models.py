@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidepool.operators import alerts, patterns
+from tidepool.operators import alerts, patterns, windows
 from tidepool.operators.scan import Buckets, Prefix, collapse_copies, expand_copies, explode_range, prefix_scan
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -32,6 +32,16 @@ def with_copies(rows):
     return out
 
 
+def sliding_model(data, size, slide):
+    """(id, window_start, count) for every window [s, s + size), s a multiple of slide, holding a row."""
+    counts = defaultdict(int)
+    for k, t, _v, _seq in data:
+        first = ((t - size) // slide + 1) * slide
+        for s in range(first, t - t % slide + 1, slide):
+            counts[(k, s)] += 1
+    return sorted((k, s, c) for (k, s), c in counts.items())
+
+
 def frame(spark, data):
     return spark.createDataFrame(data, "id string, ts bigint, vc double, seq bigint")
 
@@ -44,8 +54,10 @@ def test_prefix_scan_matches_model(spark, rows):
     buckets = Buckets("seq", 0, 3, 20)
     scanned = prefix_scan(collapse_copies(df), ["id"], ["seq"],
                           [Prefix("mx", "max", F.col("vc")), Prefix("before", "sum", F.col("_copies"), inclusive=False),
-                           Prefix("prev", "last", F.col("ts"), inclusive=False)], buckets=buckets)
-    got = sorted((r["id"], r["seq"], r["mx"], r["before"], r["prev"]) for r in expand_copies(scanned).collect())
+                           Prefix("prev", "last", F.col("ts"), inclusive=False),
+                           Prefix("nxt", "next", F.col("ts"), inclusive=False)], buckets=buckets)
+    got = sorted((r["id"], r["seq"], r["mx"], r["before"], r["prev"], r["nxt"])
+                 for r in expand_copies(scanned).collect())
     want = []
     for k in {d[0] for d in data}:
         mine = sorted((d for d in data if d[0] == k), key=lambda d: d[3])
@@ -54,7 +66,9 @@ def test_prefix_scan_matches_model(spark, rows):
             upto = [x[2] for x in mine if x[3] <= d[3] and x[2] is not None]
             before = sum(1 for x in mine if x[3] < d[3])
             earlier = [x for x in distinct if x[3] < d[3]]
-            want.append((k, d[3], max(upto) if upto else None, before or None, earlier[-1][1] if earlier else None))
+            later = [x for x in distinct if x[3] > d[3]]
+            want.append((k, d[3], max(upto) if upto else None, before or None, earlier[-1][1] if earlier else None,
+                         later[0][1] if later else None))
     assert got == sorted(want)
 
 
@@ -145,3 +159,14 @@ def test_rising_level_alarm_across_small_blocks(spark, rows):
     got = sorted((r["id"], r["alarm_ts"]) for r in
                  alerts.rising_level_alarm(frame(spark, data), block_seconds=3).collect())
     assert got == alarm_model(data)
+
+
+@SETTINGS
+@given(events, st.sampled_from([(40, 1), (100, 3), (99, 2), (12, 4)]), st.sampled_from([1, 2, 1 << 16]))
+def test_sliding_counts_match_model(spark, rows, shape, per_bucket):
+    size, slide = shape
+    data = with_copies(rows)
+    got = sorted((r["id"], r["window_start"], r["cnt"]) for r in
+                 windows.sliding_counts(frame(spark, data), ["id"], "ts", size, slide,
+                                        panes_per_bucket=per_bucket).collect())
+    assert got == sliding_model(data, size, slide)

@@ -40,8 +40,9 @@ BUCKET = "_bucket"
 class Prefix:
     """One running aggregate.
 
-    kind: ``sum``, ``max``, ``min`` or ``last`` (the value of the previous row,
-    only with ``inclusive=False``).  ``inclusive`` includes the current row.
+    kind: ``sum``, ``max``, ``min``, ``last`` (the value of the previous row)
+    or ``next`` (the value of the following row); ``last`` and ``next`` only
+    with ``inclusive=False``.  ``inclusive`` includes the current row.
     """
 
     name: str
@@ -52,12 +53,17 @@ class Prefix:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width buckets ``floor((col - lo) / width)`` of one order column."""
+    """Equal-width buckets ``floor((col - lo) / width)`` of one order column.
+
+    ``count`` is the number of buckets over the column's range, or None when
+    the range was not measured (then carries are always joined, and only
+    adaptive execution may broadcast them, after seeing their size).
+    """
 
     column: str
     lo: int
     width: int
-    count: int
+    count: int | None
 
     def expr(self) -> Column:
         return F.floor((F.col(self.column) - F.lit(self.lo)) / F.lit(self.width)).cast("long")
@@ -163,10 +169,13 @@ def prefix_scan(
             total_aggs.append(F.max(v).alias(f"_t_{p.name}"))
         elif p.kind == "min":
             total_aggs.append(F.min(v).alias(f"_t_{p.name}"))
-        elif p.kind == "last":
+        elif p.kind in ("last", "next"):
             if p.inclusive:
-                raise ValueError("'last' is the previous row's value; use inclusive=False")
-            total_aggs.append(F.max_by(v, F.struct(*ordering)).alias(f"_t_{p.name}"))
+                raise ValueError(f"{p.kind!r} is a neighbouring row's value; use inclusive=False")
+            pick = F.max_by if p.kind == "last" else F.min_by
+            # A single order column keeps the aggregate buffer flat (hash-aggregated).
+            by = ordering[0] if len(ordering) == 1 else F.struct(*ordering)
+            total_aggs.append(pick(v, by).alias(f"_t_{p.name}"))
         else:
             raise ValueError(f"unknown prefix kind {p.kind!r}")
 
@@ -182,18 +191,21 @@ def prefix_scan(
             carries[f"_c_{p.name}"] = F.max(t).over(earlier)
         elif p.kind == "min":
             carries[f"_c_{p.name}"] = F.min(t).over(earlier)
-        else:
+        elif p.kind == "last":
             carries[f"_c_{p.name}"] = F.lag(t, 1).over(across)
+        else:
+            carries[f"_c_{p.name}"] = F.lead(t, 1).over(across)
     carry = totals.withColumns(carries).select(*keys, BUCKET, *carries.keys())
-    if buckets.count <= 1:
+    if buckets.count is not None and buckets.count <= 1:
         # One bucket per key: nothing is carried.
         carry = None
-    elif not keys and buckets.count <= BROADCAST_MAX_BUCKETS:
+    elif not keys and buckets.count is not None and buckets.count <= BROADCAST_MAX_BUCKETS:
         # Unkeyed: at most `buckets.count` rows, a size known here.
         carry = F.broadcast(carry)
 
     out = df if carry is None else _null_safe_join(df, carry, [*keys, BUCKET], "left")
     first_in_bucket = F.row_number().over(local) == 1
+    last_in_bucket = F.lead(F.lit(True), 1).over(local).isNull()
     cols = {}
     for p in prefixes:
         v = F.col(tmp[p.name])
@@ -208,8 +220,10 @@ def prefix_scan(
             cols[p.name] = F.greatest(F.max(v).over(frame), c)
         elif p.kind == "min":
             cols[p.name] = F.least(F.min(v).over(frame), c)
-        else:
+        elif p.kind == "last":
             cols[p.name] = F.when(first_in_bucket, c).otherwise(F.lag(v, 1).over(local))
+        else:
+            cols[p.name] = F.when(last_in_bucket, c).otherwise(F.lead(v, 1).over(local))
     out = out.withColumns(cols)
     return out.drop(BUCKET, *tmp.values(), *[f"_c_{p.name}" for p in prefixes])
 

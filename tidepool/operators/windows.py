@@ -2,9 +2,13 @@
 
 Windows are ``[start, end)``, aligned to the epoch; empty windows emit nothing.
 Sliding windows are computed from **panes** (tumbling windows of
-``gcd(size, slide)``): rows are pre-aggregated per pane, then each pane is
-expanded into the ``size / gcd`` windows that contain it, so the fan-out is
-paid per pane, not per row.
+``gcd(size, slide)``): rows are pre-aggregated per pane, so the fan-out to
+the ``size / gcd`` windows that contain a pane is paid per pane, not per row.
+Sliding counts go further: each pane becomes two change points on its key's
+axis of window starts (its count enters at the first window holding it and
+leaves after the last), a bucketed running sum turns change points into runs
+of equal-count windows, and only those runs are expanded.  No row is
+shuffled per window.
 """
 
 from __future__ import annotations
@@ -16,7 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import sliding_starts, tumble_start
-from tidepool.operators.scan import COPIES, Prefix, collapse_copies, explode_range, plan_buckets, prefix_scan
+from tidepool.operators.scan import (
+    COPIES,
+    Buckets,
+    Prefix,
+    collapse_copies,
+    explode_range,
+    plan_buckets,
+    prefix_scan,
+)
+
+#: Largest number of windows per pane for which :func:`sliding_counts` expands panes directly.
+EXPAND_MAX_FANOUT = 32
+#: Panes per bucket of window starts in :func:`sliding_counts`.
+CHANGE_POINTS_PER_BUCKET = 1 << 16
 
 
 def tumbling_counts(df: DataFrame, keys: Sequence[str], ts: str, size: int, out: str = "cnt") -> DataFrame:
@@ -59,10 +76,44 @@ def sliding_aggregate(
 
 
 def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size: int, slide: int,
-                   out: str = "cnt", weight: Column | None = None) -> DataFrame:
-    """Rows (or the sum of ``weight``) per key and sliding window."""
-    agg = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return sliding_aggregate(df, keys, ts, size, slide, {out: agg.cast("long")})
+                   out: str = "cnt", weight: Column | None = None,
+                   panes_per_bucket: int = CHANGE_POINTS_PER_BUCKET) -> DataFrame:
+    """Rows (or the sum of a whole-number ``weight``) per key and sliding window.
+
+    Returns ``keys, window_start, window_end, out`` for every window whose
+    total is not zero (with the default weight: every window holding a row).
+    When a pane lies in at most :data:`EXPAND_MAX_FANOUT` windows, panes are
+    expanded into their windows and summed.  Beyond that the rows that cross
+    the shuffle are change points instead, two per pane, and only runs of
+    equal-count windows are expanded, after the running sum.
+    """
+    keys = list(keys)
+    pane = math.gcd(size, slide)
+    agg = F.count(F.lit(1)) if weight is None else F.sum(weight.cast("long"))
+    if math.ceil(size / slide) <= EXPAND_MAX_FANOUT:
+        counts = sliding_aggregate(df, keys, ts, size, slide, {out: agg.cast("long")})
+        return counts.where(F.col(out) != 0)
+    panes = df.groupBy(*keys, tumble_start(F.col(ts), pane).alias("_pane")).agg(agg.cast("long").alias("_c"))
+    p = F.col("_pane")
+    first = (F.floor((p - F.lit(size)) / F.lit(slide)) + 1) * F.lit(slide)
+    after_last = p - F.pmod(p, F.lit(slide)) + F.lit(slide)
+    change = F.explode(F.array(
+        F.struct(first.cast("long").alias("ws"), F.col("_c").alias("d")),
+        F.struct(after_last.cast("long").alias("ws"), (-F.col("_c")).alias("d")),
+    ))
+    points = (panes.select(*keys, change.alias("_e"))
+              .groupBy(*keys, F.col("_e.ws").alias("_ws")).agg(F.sum("_e.d").alias("_d"))
+              .where(F.col("_d") != 0))
+    # Fixed-width buckets of window starts: a key's change points in one
+    # bucket number at most 2 * panes_per_bucket, however much data.
+    buckets = Buckets("_ws", 0, pane * panes_per_bucket, None)
+    runs = prefix_scan(points, keys, ["_ws"],
+                       [Prefix(out, "sum", F.col("_d")), Prefix("_next", "next", F.col("_ws"), inclusive=False)],
+                       buckets=buckets)
+    starts = F.sequence(F.col("_ws"), F.col("_next") - F.lit(slide), F.lit(slide).cast("long"))
+    return (runs.where(F.col(out) != 0)
+            .select(*keys, F.explode(starts).alias("window_start"), out)
+            .select(*keys, "window_start", (F.col("window_start") + size).alias("window_end"), out))
 
 
 def session_windows(df: DataFrame, keys: Sequence[str], ts: str, gap: int) -> DataFrame:
