@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidepool.operators import aggregates, alerts, joins, lateness, patterns, transforms, windows
+from tidepool.operators import aggregates, alerts, joins, lateness, patterns, transforms, udfs, windows
 
 
 def rows(df, *cols):
@@ -153,3 +153,25 @@ def test_times_within_and_until(spark):
     assert within == [(1, 3), (5, 7)]
     until = rows(patterns.pattern_one_or_more_until(df, A, F.col("vc") > 30), "seqs")
     assert until == [([1],), ([1, 3],), ([3],), ([5],), ([5, 7],), ([7],)]
+
+
+def test_user_aggregate_sliding_matches_built_in_count(spark):
+    data = [("a", 0), ("a", 4), ("a", 5), ("b", 9), ("a", None), (None, 3), ("b", 9), ("a", -2)]
+    df = spark.createDataFrame(data, "k string, ts bigint")
+    got = udfs.user_aggregate_sliding(df, ["k"], "ts", 10, 5, udfs.CountAggregate(), "n")
+    want = windows.sliding_counts(df, ["k"], "ts", 10, 5, out="n")
+    got_rows = sorted(got.select("k", "window_end", "n").collect(), key=repr)
+    assert got_rows == sorted(want.select("k", "window_end", "n").collect(), key=repr)
+    assert (None, 5, 1) in [tuple(r) for r in got_rows]
+
+
+def test_user_aggregate_merges_partitions_and_batches(spark):
+    data = [(None if i % 4 == 0 else f"k{i % 3}", i) for i in range(60)]
+    df = spark.createDataFrame(data, "k string, v int").repartition(7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = [tuple(r) for r in udfs.user_aggregate(df, ["k"], udfs.CountAggregate(), "n").collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = [tuple(r) for r in df.groupBy("k").count().collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
