@@ -108,6 +108,19 @@ def item_window_counts_stream(behavior: DataFrame, delay: str = "2 days", size:
     return counts.select(F.unix_seconds(F.col("w.end")).alias("window_end"), "item_id", "pv")
 
 
+def session_window_stream(readings: DataFrame, key: str = "id", gap: int = 3, delay: str = "2 days") -> DataFrame:
+    """Event-time sessions per key (readings at most ``gap`` seconds apart), each emitted once it closes.
+
+    Returns ``key, session_start, session_end (last time + gap), cnt``; rows
+    later than the watermark are dropped.
+    """
+    w = F.session_window("event_time", f"{gap} seconds")
+    agg = (event_time(readings).withWatermark("event_time", delay).groupBy(key, w.alias("w"))
+           .agg(F.count(F.lit(1)).alias("cnt")))
+    return agg.select(key, F.unix_seconds(F.col("w.start")).alias("session_start"),
+                      F.unix_seconds(F.col("w.end")).alias("session_end"), "cnt")
+
+
 def rank_closed_windows(n: int, path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer ranking each closed window's items (complete in the batch that closes it)."""
     from tidepool.operators.topn import top_n_per_window
@@ -125,6 +138,31 @@ def rank_closed_windows(n: int, path: str) -> Callable[[DataFrame, int], None]:
 CLICK_OUT = "user_id long, ad_id long, day_start long, n long, seq long, action string"
 
 
+COUNT_WINDOW_OUT = "id string, window_no long, last_seq long, cnt long"
+
+
+def count_window_stream(readings: DataFrame, size: int = 5) -> DataFrame:
+    """Fire at every ``size``-th row of a sensor in ``seq`` order: ``id, window_no, last_seq, cnt``.
+
+    The only state is the number of rows a sensor has had; an incomplete tail
+    waits in that count and never fires.  Micro-batches must arrive in ``seq``
+    order (rows inside one are sorted).
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get[0] if state.exists else 0
+        seqs = sorted(s for b in batches for s in b["seq"].tolist())
+        total = before + len(seqs)
+        state.update((total,))
+        fired = range(before // size + 1, total // size + 1)
+        if len(fired):
+            yield pd.DataFrame({"id": [key[0]] * len(fired), "window_no": list(fired),
+                                "last_seq": [seqs[w * size - before - 1] for w in fired], "cnt": [size] * len(fired)})
+
+    return (readings.select("id", "seq").groupBy("id")
+            .applyInPandasWithState(step, COUNT_WINDOW_OUT, "n long", "append", GroupStateTimeout.NoTimeout))
+
+
 def click_cap_stream(clicks: DataFrame, cap: int = CLICK_CAP, delay: str = "2 days") -> DataFrame:
     """The daily click cap with a checkpointed counter per (user, ad, UTC day).
 
