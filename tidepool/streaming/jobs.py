@@ -163,6 +163,102 @@ def count_window_stream(readings: DataFrame, size: int = 5) -> DataFrame:
             .applyInPandasWithState(step, COUNT_WINDOW_OUT, "n long", "append", GroupStateTimeout.NoTimeout))
 
 
+SLIDING_COUNT_OUT = "id string, n long, last_seq long, cnt long"
+
+
+def sliding_count_window_stream(readings: DataFrame, size: int = 3, slide: int = 2) -> DataFrame:
+    """At every ``slide``-th row of a sensor, the count of its last ``size`` rows or fewer.
+
+    Returns ``id, n, last_seq, cnt``; the row count per sensor is the only state.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get[0] if state.exists else 0
+        seqs = sorted(s for b in batches for s in b["seq"].tolist())
+        total = before + len(seqs)
+        state.update((total,))
+        fired = [n for n in range(before + 1, total + 1) if n % slide == 0]
+        if fired:
+            yield pd.DataFrame({"id": [key[0]] * len(fired), "n": fired,
+                                "last_seq": [seqs[n - before - 1] for n in fired],
+                                "cnt": [min(n, size) for n in fired]})
+
+    return (readings.select("id", "seq").groupBy("id")
+            .applyInPandasWithState(step, SLIDING_COUNT_OUT, "n long", "append", GroupStateTimeout.NoTimeout))
+
+
+FIRST_TIMER_OUT = "id string, first_seq long, first_ts long, timer_ts long"
+
+
+def first_event_timer_stream(readings: DataFrame, delay_s: int = 1, watermark: str = "2 days") -> DataFrame:
+    """One event-time timer per sensor, due ``delay_s`` after its first-arriving reading.
+
+    The timer fires (one output row) when the watermark passes it; the state
+    then keeps only a fired mark, so later readings set no new timer.
+    """
+
+    def fire(key: tuple, first_seq: int, first_ts: int, state: GroupState) -> pd.DataFrame:
+        state.update((first_seq, first_ts, True))
+        return pd.DataFrame({"id": [key[0]], "first_seq": [first_seq], "first_ts": [first_ts],
+                             "timer_ts": [first_ts + delay_s]})
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            first_seq, first_ts, _ = state.get
+            yield fire(key, first_seq, first_ts, state)
+            return
+        if state.exists:
+            first_seq, first_ts, fired = state.get
+            if fired:
+                return
+        else:
+            rows = pd.concat([b[["seq", "ts"]] for b in batches], ignore_index=True)
+            if rows.empty:
+                return
+            first = rows.sort_values("seq", kind="stable").iloc[0]
+            first_seq, first_ts = int(first["seq"]), int(first["ts"])
+            state.update((first_seq, first_ts, False))
+        # A call with data clears the timeout, so it is set again on every call until the timer fires.
+        due_ms = (first_ts + delay_s) * 1000
+        if due_ms < state.getCurrentWatermarkMs():
+            yield fire(key, first_seq, first_ts, state)
+        else:
+            state.setTimeoutTimestamp(due_ms)
+
+    rows = event_time(readings).withWatermark("event_time", watermark)
+    return rows.groupBy("id").applyInPandasWithState(
+        step, FIRST_TIMER_OUT, "first_seq long, first_ts long, fired boolean", "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+LOGIN_ALERT_OUT = "user_id long, prev_seq long, prev_ts long, seq long, ts long"
+
+
+def login_fail_alert_stream(logins: DataFrame, within: int = 2) -> DataFrame:
+    """Alert when a user's failure comes within ``within`` seconds of that user's previous failure.
+
+    Only the previous failure (its ``seq`` and ``ts``) is kept per user.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([b[["seq", "ts"]] for b in batches], ignore_index=True).sort_values("seq", kind="stable")
+        prev = state.get if state.exists else None
+        out = []
+        for seq, ts in zip(rows["seq"].tolist(), rows["ts"].tolist()):
+            if prev is not None and abs(ts - prev[1]) <= within:
+                out.append((prev[0], prev[1], seq, ts))
+            prev = (seq, ts)
+        if prev is not None:
+            state.update(prev)
+        if out:
+            yield pd.DataFrame(out, columns=["prev_seq", "prev_ts", "seq", "ts"]).assign(user_id=key[0])[
+                ["user_id", "prev_seq", "prev_ts", "seq", "ts"]]
+
+    fails = logins.where(F.col("event_type") == "fail").select("user_id", "seq", "ts")
+    return fails.groupBy("user_id").applyInPandasWithState(
+        step, LOGIN_ALERT_OUT, "seq long, ts long", "append", GroupStateTimeout.NoTimeout)
+
+
 def click_cap_stream(clicks: DataFrame, cap: int = CLICK_CAP, delay: str = "2 days") -> DataFrame:
     """The daily click cap with a checkpointed counter per (user, ad, UTC day).
 
