@@ -14,11 +14,13 @@ from typing import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidepool.functions.time import utc_day_start
 from tidepool.operators.aggregates import tokens
 from tidepool.operators.alerts import CLICK_CAP
+from tidepool.operators.transforms import ALARM_LEVEL, WARN_LEVEL
 from tidepool.sources.text import parse_sensor_lines
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -259,6 +261,52 @@ def login_fail_alert_stream(logins: DataFrame, within: int = 2) -> DataFrame:
         step, LOGIN_ALERT_OUT, "seq long, ts long", "append", GroupStateTimeout.NoTimeout)
 
 
+PROFILE_OUT = "id string, last_vc double, last_levels array<double>, label_counts map<string,bigint>"
+
+
+class SensorProfile(StatefulProcessor):
+    """Per sensor: the last level (value state), the last ``n`` levels (list state) and readings per label (map state).
+
+    Each micro-batch with readings for a sensor emits its updated profile.
+    """
+
+    def __init__(self, n: int = 5) -> None:
+        self.n = n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "vc double")
+        self.recent = handle.getListState("recent", "vc double")
+        self.labels = handle.getMapState("labels", "label string", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch = batch[batch["vc"].notna()].sort_values("seq", kind="stable")
+        if batch.empty:
+            return
+        levels = batch["vc"].tolist()
+        recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
+        recent = (recent + levels)[-self.n:]
+        self.recent.put([(v,) for v in recent])
+        self.last.update((levels[-1],))
+        vc = batch["vc"]
+        label = pd.Series("normal", index=vc.index).mask(vc >= WARN_LEVEL, "warn").mask(vc >= ALARM_LEVEL, "alarm")
+        for name, c in label.value_counts().items():
+            had = self.labels.getValue((name,))[0] if self.labels.containsKey((name,)) else 0
+            self.labels.updateValue((name,), (had + int(c),))
+        counts = {k[0]: v[0] for k, v in self.labels.iterator()}
+        yield pd.DataFrame({"id": [key[0]], "last_vc": [levels[-1]], "last_levels": [recent],
+                            "label_counts": [counts]})
+
+    def close(self) -> None:
+        pass
+
+
+def sensor_profile_stream(readings: DataFrame, n: int = 5) -> DataFrame:
+    """Updated per-sensor profiles (see :class:`SensorProfile`); needs the RocksDB state store."""
+    return (readings.select("id", "seq", "vc").groupBy("id")
+            .transformWithStateInPandas(SensorProfile(n), PROFILE_OUT, "Update", "None"))
+
+
 def click_cap_stream(clicks: DataFrame, cap: int = CLICK_CAP, delay: str = "2 days") -> DataFrame:
     """The daily click cap with a checkpointed counter per (user, ad, UTC day).
 
