@@ -261,6 +261,24 @@ def login_fail_alert_stream(logins: DataFrame, within: int = 2) -> DataFrame:
         step, LOGIN_ALERT_OUT, "seq long, ts long", "append", GroupStateTimeout.NoTimeout)
 
 
+def interval_join_stream(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
+                         lower: int, upper: int, delay: str = "2 days") -> DataFrame:
+    """Stream-stream interval join: equal ``key`` and ``left_ts + lower <= right_ts <= left_ts + upper``.
+
+    Both sides carry a watermark, so each side's state is dropped once no
+    row of the other side can still fall in its interval.  Times are whole
+    seconds; all pairs are emitted, once, as soon as both rows have arrived.
+    """
+    lt, rt = "_lt", "_rt"
+    lw = left.withColumn(lt, F.timestamp_seconds(F.col(left_ts))).withWatermark(lt, delay)
+    rw = (right.withColumnRenamed(key, "_rk").withColumn(rt, F.timestamp_seconds(F.col(right_ts)))
+          .withWatermark(rt, delay))
+    cond = ((lw[key] == rw["_rk"])
+            & (rw[rt] >= lw[lt] + F.expr(f"INTERVAL {int(lower)} SECONDS"))
+            & (rw[rt] <= lw[lt] + F.expr(f"INTERVAL {int(upper)} SECONDS")))
+    return lw.join(rw, cond, "inner").drop(lt, rt, "_rk")
+
+
 PROFILE_OUT = "id string, last_vc double, last_levels array<double>, label_counts map<string,bigint>"
 
 
