@@ -279,6 +279,60 @@ def interval_join_stream(left: DataFrame, right: DataFrame, key: str, left_ts: s
     return lw.join(rw, cond, "inner").drop(lt, rt, "_rk")
 
 
+PAY_MATCH_OUT = "order_id long, kind string, create_ts long, pay_ts long"
+PAY_MATCH_STATE = "ts array<long>, create array<boolean>, seq array<long>, pay array<boolean>"
+
+
+def create_then_pay_stream(orders: DataFrame, limit: int = 900, watermark: str = "2 days") -> DataFrame:
+    """Each create matched with the first later ``pay`` of its order, decided once the watermark allows.
+
+    An order's rows are ordered by time, creates before other events at the
+    same time, then ``seq``.  A create at ``c`` is settled when the watermark
+    reaches ``c + limit``: ``kind`` is ``paid`` (with ``pay_ts``) when its
+    first later pay comes less than ``limit`` seconds after it, else
+    ``timeout``.  Rows wait in state only while an unsettled create may need
+    them.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = list(zip(*state.get)) if state.exists else []
+        if not state.hasTimedOut:
+            for b in batches:
+                rows.extend(zip(b["ts"].tolist(), (b["event_type"] == "create").tolist(), b["seq"].tolist(),
+                                (b["event_type"] == "pay").tolist()))
+        rows.sort(key=lambda r: (r[0], not r[1], r[2]))
+        wm = state.getCurrentWatermarkMs() // 1000
+        out, keep_from = [], None
+        for i, (t, is_create, _, _) in enumerate(rows):
+            if not is_create:
+                continue
+            if t + limit > wm:
+                keep_from = i if keep_from is None else keep_from
+                continue
+            pay = next((r[0] for r in rows[i + 1:] if r[3]), None)
+            if pay is not None and pay - t < limit:
+                out.append((key[0], "paid", t, pay))
+            else:
+                out.append((key[0], "timeout", t, None))
+        if keep_from is None:
+            kept = [r for r in rows if r[0] >= wm]
+        else:
+            kept = rows[keep_from:]
+        if kept:
+            state.update(tuple(list(c) for c in zip(*kept)))
+            pending = [r[0] for r in kept if r[1]]
+            if pending:
+                state.setTimeoutTimestamp((min(pending) + limit) * 1000 - 1)
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=["order_id", "kind", "create_ts", "pay_ts"])
+
+    rows = event_time(orders).withWatermark("event_time", watermark)
+    return rows.groupBy("order_id").applyInPandasWithState(
+        step, PAY_MATCH_OUT, PAY_MATCH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
 PROFILE_OUT = "id string, last_vc double, last_levels array<double>, label_counts map<string,bigint>"
 
 
