@@ -333,6 +333,50 @@ def create_then_pay_stream(orders: DataFrame, limit: int = 900, watermark: str =
         step, PAY_MATCH_OUT, PAY_MATCH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+FAIL_PAIR_OUT = "user_id long, first_seq long, first_ts long, second_seq long, second_ts long"
+FAIL_PAIR_STATE = ("anchor_seq long, anchor_ts long, anchor_fail boolean, "
+                   "ts array<long>, seq array<long>, fail array<boolean>")
+
+
+def consecutive_failures_stream(logins: DataFrame, within: int = 2, watermark: str = "2 days") -> DataFrame:
+    """Two failures in a row for one user (no attempt between), less than ``within`` seconds apart.
+
+    A user's attempts wait in state until the watermark passes them; they are
+    then taken in ``(ts, seq)`` order, each compared with the attempt settled
+    just before it, which is the only other thing kept.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            a_seq, a_ts, a_fail, bts, bseq, bfail = state.get
+            anchor = None if a_seq is None else (a_ts, a_seq, a_fail)
+            rows = list(zip(bts or [], bseq or [], bfail or []))
+        else:
+            anchor, rows = None, []
+        if not state.hasTimedOut:
+            for b in batches:
+                rows.extend(zip(b["ts"].tolist(), b["seq"].tolist(), (b["event_type"] == "fail").tolist()))
+        rows.sort(key=lambda r: (r[0], r[1]))
+        wm = state.getCurrentWatermarkMs() // 1000
+        out = []
+        settled = [r for r in rows if r[0] < wm]
+        for r in settled:
+            if anchor is not None and anchor[2] and r[2] and r[0] - anchor[0] < within:
+                out.append((key[0], anchor[1], anchor[0], r[1], r[0]))
+            anchor = r
+        waiting = rows[len(settled):]
+        a = anchor or (None, None, None)
+        state.update((a[1], a[0], a[2], [r[0] for r in waiting], [r[1] for r in waiting], [r[2] for r in waiting]))
+        if waiting:
+            state.setTimeoutTimestamp(waiting[0][0] * 1000)
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "first_seq", "first_ts", "second_seq", "second_ts"])
+
+    rows = event_time(logins.select("user_id", "event_type", "ts", "seq")).withWatermark("event_time", watermark)
+    return rows.groupBy("user_id").applyInPandasWithState(
+        step, FAIL_PAIR_OUT, FAIL_PAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
 PROFILE_OUT = "id string, last_vc double, last_levels array<double>, label_counts map<string,bigint>"
 
 
