@@ -21,7 +21,7 @@ from tidepool.functions.time import utc_day_start
 from tidepool.operators.aggregates import tokens
 from tidepool.operators.alerts import CLICK_CAP
 from tidepool.operators.transforms import ALARM_LEVEL, WARN_LEVEL
-from tidepool.sources.text import parse_sensor_lines
+from tidepool.sources.text import parse_access_log, parse_sensor_lines
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -123,13 +123,27 @@ def session_window_stream(readings: DataFrame, key: str = "id", gap: int = 3, de
                       F.unix_seconds(F.col("w.end")).alias("session_end"), "cnt")
 
 
-def rank_closed_windows(n: int, path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer ranking each closed window's items (complete in the batch that closes it)."""
+def url_window_counts_stream(lines: DataFrame, delay: str = "2 days", size: str = "10 minutes",
+                             slide: str = "5 seconds") -> DataFrame:
+    """Requests per URL and sliding window from raw access lines; each window's counts arrive once, when it closes.
+
+    Lines that do not parse are skipped (the batch ingest reports them).
+    """
+    access, _ = parse_access_log(lines)
+    hits = access.withColumn("_et", F.timestamp_seconds(F.col("event_time")))
+    counts = (hits.withWatermark("_et", delay)
+              .groupBy(F.window("_et", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("hits")))
+    return counts.select(F.unix_seconds(F.col("w.end")).alias("window_end"), "url", "hits")
+
+
+def rank_closed_windows(n: int, path: str, count: str = "pv",
+                        keys: tuple[str, ...] = ("item_id",)) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer ranking each closed window's keys by ``count`` (complete in the batch that closes it)."""
     from tidepool.operators.topn import top_n_per_window
 
     def write(df: DataFrame, batch_id: int) -> None:
-        ranked = top_n_per_window(df, "window_end", "pv", ["item_id"], n)
-        ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "item_id", "pv").write.mode(
+        ranked = top_n_per_window(df, "window_end", count, list(keys), n)
+        ranked.select("window_end", F.col("rank").cast("int").alias("rank"), *keys, count).write.mode(
             "overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
