@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators import alerts, windows
+from tidepool.operators import aggregates, alerts, windows
 from tidepool.streaming import jobs
 
 READINGS = "id string, ts bigint, vc double, seq bigint"
@@ -116,3 +116,10 @@ def test_first_event_timer_stream_fires_once_per_key(spark):
     want = alerts.first_event_timer(spark.createDataFrame(data, READINGS), "id", "seq", "ts", 1)
     cols = ("id", "first_seq", "first_ts", "timer_ts")
     assert rows(got.where(F.col("id") != "zz"), *cols) == rows(want.where(F.col("id") != "zz"), *cols)
+
+
+def test_retract_count_stream_equals_batch_changelog(spark):
+    data = readings_data()
+    got = replay(spark, data, READINGS, jobs.retract_count_stream, split=7)
+    want = aggregates.retract_changelog(spark.createDataFrame(data, READINGS), "id")
+    assert rows(got, "id", "is_add", "cnt") == rows(want, "id", "is_add", "cnt")

@@ -179,6 +179,30 @@ def count_window_stream(readings: DataFrame, size: int = 5) -> DataFrame:
             .applyInPandasWithState(step, COUNT_WINDOW_OUT, "n long", "append", GroupStateTimeout.NoTimeout))
 
 
+RETRACT_OUT = "id string, is_add boolean, cnt long"
+
+
+def retract_count_stream(readings: DataFrame) -> DataFrame:
+    """Changelog of the per-sensor row count: each new row retracts the old count (if any) and adds the new one.
+
+    Returns ``id, is_add, cnt``; the count per sensor is the only state.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get[0] if state.exists else 0
+        total = before + sum(len(b) for b in batches)
+        state.update((total,))
+        adds = list(range(before + 1, total + 1))
+        retracts = list(range(max(before, 1), total))
+        if adds:
+            yield pd.DataFrame({"id": [key[0]] * (len(adds) + len(retracts)),
+                                "is_add": [True] * len(adds) + [False] * len(retracts),
+                                "cnt": adds + retracts})
+
+    return (readings.select("id").groupBy("id")
+            .applyInPandasWithState(step, RETRACT_OUT, "n long", "append", GroupStateTimeout.NoTimeout))
+
+
 SLIDING_COUNT_OUT = "id string, n long, last_seq long, cnt long"
 
 
