@@ -123,3 +123,13 @@ def test_retract_count_stream_equals_batch_changelog(spark):
     got = replay(spark, data, READINGS, jobs.retract_count_stream, split=7)
     want = aggregates.retract_changelog(spark.createDataFrame(data, READINGS), "id")
     assert rows(got, "id", "is_add", "cnt") == rows(want, "id", "is_add", "cnt")
+
+
+def test_running_level_stream_equals_batch(spark):
+    data = readings_data()
+    got = replay(spark, data, READINGS, jobs.running_level_stream, split=4)
+    df = spark.createDataFrame(data, READINGS)
+    want_sum = aggregates.running_sum(df, "id", "seq", "vc")
+    assert sorted(rows(got, "seq", "id", "sum_vc"), key=repr) == rows(want_sum, "seq", "id", "sum_vc")
+    by_seq = {(r[0], r[1]): r[2] for r in rows(got, "seq", "id", "max_vc")}
+    assert by_seq[(3, "s1")] == 12.0 and by_seq[(5, "s1")] == 31.0 and by_seq[(0, "s1")] == 10.0

@@ -179,6 +179,36 @@ def count_window_stream(readings: DataFrame, size: int = 5) -> DataFrame:
             .applyInPandasWithState(step, COUNT_WINDOW_OUT, "n long", "append", GroupStateTimeout.NoTimeout))
 
 
+RUNNING_LEVEL_OUT = "seq long, id string, max_vc double, sum_vc double"
+
+
+def running_level_stream(readings: DataFrame) -> DataFrame:
+    """Each sensor's running maximum and running total of level, one row per reading in ``seq`` order.
+
+    Null levels leave both unchanged (null until a sensor's first level).  The
+    two running values are the only state.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        top, total = state.get if state.exists else (None, None)
+        rows = pd.concat([b[["seq", "vc"]] for b in batches], ignore_index=True).sort_values("seq", kind="stable")
+        seqs, tops, totals = [], [], []
+        for seq, vc in zip(rows["seq"].tolist(), rows["vc"].tolist()):
+            if vc is not None and vc == vc:
+                top = vc if top is None else max(top, vc)
+                total = vc if total is None else total + vc
+            seqs.append(seq)
+            tops.append(top)
+            totals.append(total)
+        state.update((top, total))
+        if seqs:
+            yield pd.DataFrame({"seq": seqs, "id": [key[0]] * len(seqs), "max_vc": tops, "sum_vc": totals})
+
+    return (readings.select("id", "seq", "vc").groupBy("id")
+            .applyInPandasWithState(step, RUNNING_LEVEL_OUT, "top double, total double", "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
 RETRACT_OUT = "id string, is_add boolean, cnt long"
 
 
