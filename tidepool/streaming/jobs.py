@@ -89,6 +89,16 @@ def final_counts(changelog: DataFrame) -> DataFrame:
     return changelog.groupBy("word").agg(F.max("count").alias("count"))
 
 
+def key_count_stream(events: DataFrame, keys: list[str], out: str = "count") -> DataFrame:
+    """Running row count per key (partially aggregated per micro-batch); ``update`` mode emits changed keys."""
+    return events.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+
+
+def latest_key_counts(changelog: DataFrame, keys: list[str], out: str = "count") -> DataFrame:
+    """Last emitted count per key of a :func:`key_count_stream` changelog (counts only grow)."""
+    return changelog.groupBy(*keys).agg(F.max(out).alias(out))
+
+
 # Windows with a watermark ----------------------------------------------------
 
 def hourly_uv_stream(behavior: DataFrame, delay: str = "2 days") -> DataFrame:
