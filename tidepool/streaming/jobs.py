@@ -120,6 +120,20 @@ def item_window_counts_stream(behavior: DataFrame, delay: str = "2 days", size:
     return counts.select(F.unix_seconds(F.col("w.end")).alias("window_end"), "item_id", "pv")
 
 
+def window_aggregate_stream(readings: DataFrame, key: str = "id", size: int = 5, slide: int | None = None,
+                            delay: str = "2 days") -> DataFrame:
+    """Readings and level sum per key and event-time window (tumbling, or sliding by ``slide``), each emitted once it closes.
+
+    Returns ``key, window_start, window_end, cnt, sum_vc``; rows later than the
+    watermark are dropped.
+    """
+    w = F.window("event_time", f"{size} seconds", f"{slide or size} seconds")
+    agg = (event_time(readings).withWatermark("event_time", delay).groupBy(key, w.alias("w"))
+           .agg(F.count(F.lit(1)).alias("cnt"), F.sum("vc").alias("sum_vc")))
+    return agg.select(key, F.unix_seconds(F.col("w.start")).alias("window_start"),
+                      F.unix_seconds(F.col("w.end")).alias("window_end"), "cnt", "sum_vc")
+
+
 def session_window_stream(readings: DataFrame, key: str = "id", gap: int = 3, delay: str = "2 days") -> DataFrame:
     """Event-time sessions per key (readings at most ``gap`` seconds apart), each emitted once it closes.
 
