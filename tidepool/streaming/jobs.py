@@ -662,7 +662,7 @@ def late_window_stream(readings: DataFrame, delay: int = 3, size: int = 5, laten
     """Windowed counts with allowed lateness on a stream, plus a late-data output.
 
     Per sensor, state holds the counts of windows that may still fire.  A row
-    is judged against the watermark of the previous micro-batch: on time or
+    is compared with the watermark of the previous micro-batch: on time or
     within the lateness it updates (re-fires) its window's count, otherwise it
     goes to the ``late`` output.  Windows leave state once the watermark passes
     their end plus the lateness.
