@@ -101,6 +101,15 @@ def latest_key_counts(changelog: DataFrame, keys: list[str], out: str = "count")
 
 # Windows with a watermark ----------------------------------------------------
 
+def hourly_pv_stream(behavior: DataFrame, delay: str = "2 days") -> DataFrame:
+    """Page views per event-time hour, each hour emitted once when the watermark closes it."""
+    pv = event_time(behavior.where(F.col("behavior") == F.lit("pv")))
+    per_hour = (pv.withWatermark("event_time", delay).groupBy(F.window("event_time", "1 hour").alias("w"))
+                .agg(F.count(F.lit(1)).alias("pv")))
+    return per_hour.select(F.unix_seconds(F.col("w.start")).alias("window_start"),
+                           F.unix_seconds(F.col("w.end")).alias("window_end"), "pv")
+
+
 def hourly_uv_stream(behavior: DataFrame, delay: str = "2 days") -> DataFrame:
     """Distinct visitors per event-time hour: (hour, user) first, then per hour; each hour emitted once."""
     pv = event_time(behavior.where(F.col("behavior") == F.lit("pv")))
