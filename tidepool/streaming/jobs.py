@@ -12,7 +12,7 @@ from __future__ import annotations
 from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidepool.functions.time import utc_day_start
 from tidepool.operators.aggregates import tokens
 from tidepool.operators.alerts import CLICK_CAP
+from tidepool.operators import transforms
 from tidepool.operators.transforms import ALARM_LEVEL, WARN_LEVEL
 from tidepool.sources.text import parse_access_log, parse_sensor_lines
 
@@ -63,6 +64,20 @@ def split_batches(paths: dict[str, str], column: str) -> Callable[[DataFrame, in
     return write
 
 
+def main_and_side(main: str, side: str, condition: Column) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer: every row to ``main``, rows meeting ``condition`` also to ``side`` (one read of the batch)."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            df.write.mode("overwrite").parquet(f"{main}/batch_id={batch_id}")
+            df.where(condition).write.mode("overwrite").parquet(f"{side}/batch_id={batch_id}")
+        finally:
+            df.unpersist()
+
+    return write
+
+
 def run_available(result: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop."""
@@ -653,6 +668,11 @@ def rising_level_alarm_stream(readings: DataFrame, delay_s: int = 5, watermark:
             .applyInPandasWithState(step, ALARM_OUT, ALARM_STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
+def labelled_readings_stream(readings: DataFrame) -> DataFrame:
+    """Readings tagged ``alarm``, ``warn`` or ``normal`` by level, for a writer that routes each label to its sink."""
+    return transforms.split_by_label(readings.select("seq", "id", "ts", "vc"), transforms.level_label(F.col("vc")))
+
+
 def sensor_line_stream(lines: DataFrame) -> DataFrame:
     """Sensor lines tagged for two outputs: ``reading`` rows (line_no, id, ts, vc) and ``quarantine`` rows."""
     readings, quarantine = parse_sensor_lines(lines)
