@@ -133,3 +133,24 @@ def test_running_level_stream_equals_batch(spark):
     assert sorted(rows(got, "seq", "id", "sum_vc"), key=repr) == rows(want_sum, "seq", "id", "sum_vc")
     by_seq = {(r[0], r[1]): r[2] for r in rows(got, "seq", "id", "max_vc")}
     assert by_seq[(3, "s1")] == 12.0 and by_seq[(5, "s1")] == 31.0 and by_seq[(0, "s1")] == 10.0
+
+
+def test_window_streams_equal_batch_windows(spark):
+    data = readings_data() + [("zz", 500_000, 0.0, 99)]
+    got = replay(spark, data, READINGS,
+                 lambda s: jobs.window_aggregate_stream(s, size=5, slide=2, delay="1 hour")).where(F.col("id") != "zz")
+    df = spark.createDataFrame(data, READINGS).where(F.col("id") != "zz")
+    want = windows.sliding_aggregate(df, ["id"], "ts", 5, 2, {"cnt": F.count(F.lit(1)), "sum_vc": F.sum("vc")})
+    cols = ("id", "window_start", "window_end", "cnt", "sum_vc")
+    assert rows(got, *cols) == rows(want, *cols)
+
+
+def test_side_output_writer_keeps_every_row_on_main(spark):
+    data = readings_data()
+    base = tempfile.mkdtemp(prefix="tidepool-stream-test-")
+    source, main, side = f"{base}/source", f"{base}/main", f"{base}/side"
+    spark.createDataFrame(data, READINGS).write.parquet(source)
+    jobs.run_available(jobs.file_stream(spark, source, READINGS), jobs.main_and_side(main, side, F.col("vc") > 30),
+                       f"{base}/checkpoint")
+    assert spark.read.parquet(main).count() == len(data)
+    assert spark.read.parquet(side).count() == sum(1 for r in data if r[2] is not None and r[2] > 30)
