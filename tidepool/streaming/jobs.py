@@ -171,6 +171,15 @@ def session_window_stream(readings: DataFrame, key: str = "id", gap: int = 3, de
                       F.unix_seconds(F.col("w.end")).alias("session_end"), "cnt")
 
 
+def key_window_counts_stream(events: DataFrame, keys: list[str], ts: str = "ts", size: str = "1 hour",
+                             slide: str = "5 minutes", count: str = "cnt", delay: str = "2 days") -> DataFrame:
+    """Rows per key and sliding event-time window; each window's counts arrive once, when it closes."""
+    timed = events.withColumn("_et", F.timestamp_seconds(F.col(ts)))
+    counts = (timed.withWatermark("_et", delay)
+              .groupBy(F.window("_et", size, slide).alias("w"), *keys).agg(F.count(F.lit(1)).alias(count)))
+    return counts.select(F.unix_seconds(F.col("w.end")).alias("window_end"), *keys, count)
+
+
 def url_window_counts_stream(lines: DataFrame, delay: str = "2 days", size: str = "10 minutes",
                              slide: str = "5 seconds") -> DataFrame:
     """Requests per URL and sliding window from raw access lines; each window's counts arrive once, when it closes.
