@@ -677,6 +677,11 @@ def rising_level_alarm_stream(readings: DataFrame, delay_s: int = 5, watermark:
             .applyInPandasWithState(step, ALARM_OUT, ALARM_STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
+def sensor_table_stream(readings: DataFrame, sensor: str = "sensor_2") -> DataFrame:
+    """One sensor's readings as an append-only table of id, level and time."""
+    return readings.where(F.col("id") == F.lit(sensor)).select("id", "vc", "ts")
+
+
 def labelled_readings_stream(readings: DataFrame) -> DataFrame:
     """Readings tagged ``alarm``, ``warn`` or ``normal`` by level, for a writer that routes each label to its sink."""
     return transforms.split_by_label(readings.select("seq", "id", "ts", "vc"), transforms.level_label(F.col("vc")))
