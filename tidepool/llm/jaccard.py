@@ -7,9 +7,10 @@ The Jaccard distance is a metric, so documents can be compared by region:
    pivot; its region is all documents that share a key with it.
 2. The triangle inequality rules partners out without reading the sets: for any
    reference set, the sizes of two documents' overlaps with it differ by no more
-   than the documents do. 64 reference sets, which split all n-grams by hash,
-   give a lower bound on the distance. Documents without a possible partner
-   leave the region; one near several pivots stays in each of their regions.
+   than the documents do. Reference sets that split all n-grams by hash, more of
+   them for longer texts, give a lower bound on the distance. Documents without
+   a possible partner leave the region; one near several pivots stays in each of
+   their regions.
 3. A large region is split into parts, and each pair of parts is joined on its
    own, comparing whole sets.
 
@@ -31,8 +32,8 @@ from tidepool.llm.wordhash import split_words, text_slices, whole_windows, windo
 
 #: N-gram counts are summed in so many slots; they only order the n-grams, so shared slots do no harm.
 SLOTS = 1 << 17
-#: Reference sets, and documents in a part of a region.
-REFERENCES, PART = 64, 64
+#: Least number of reference sets, n-grams in each at most, and documents in a part of a region.
+REFERENCES, PER_REFERENCE, PART = 64, 8, 64
 #: N-grams compared at once within a pair of parts.
 STRIP = 1 << 15
 
@@ -85,8 +86,10 @@ def _describe(docs: DataFrame, n: int, percent: int, counts: np.ndarray) -> Data
                 for s in shingle_sets(batch.column(2)[a:b], n):
                     sizes.append(len(s))
                     sets.append(int(window_hashes(s, len(s)).view(np.int64)[0]) if len(s) else None)
+                    references = max(REFERENCES, 1 << (len(s) // PER_REFERENCE).bit_length())
+                    shares = np.bincount((s % np.uint64(references)).astype(np.int64), minlength=references)
                     # Counts over 255 stop there, which can only lower the bound.
-                    overlaps.append(np.minimum(np.bincount((s % np.uint64(REFERENCES)).astype(np.int64), minlength=REFERENCES), 255).astype(np.uint8).tobytes())
+                    overlaps.append(np.minimum(shares, 255).astype(np.uint8).tobytes())
                     rare = np.lexsort((s, counts[_slot(s)]))[: len(s) + 1 + (-percent * len(s)) // 100] if len(s) else []
                     keys.append(s[rare].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
@@ -97,13 +100,22 @@ def _describe(docs: DataFrame, n: int, percent: int, counts: np.ndarray) -> Data
     return docs.mapInArrow(run, "doc_id long, content long, node long, size long, overlaps binary, keys array<long>")
 
 
-def _possible(sizes: np.ndarray, overlaps: np.ndarray, apart: np.ndarray, percent: int) -> np.ndarray:
-    """Which members may be similar to one that is compared with them."""
-    found = np.zeros(len(sizes), bool)
-    for i in range(len(sizes)):
-        both = sizes[i] + sizes
-        least = np.maximum(np.abs(overlaps - overlaps[i]).sum(axis=1), np.abs(sizes - sizes[i]))
-        found[i] = (apart[i] & (100 * (both - least) >= percent * (both + least))).any()
+def _possible(sizes: np.ndarray, overlaps: list[bytes], apart: np.ndarray, percent: int) -> np.ndarray:
+    """Which members may be similar to one that is compared with them.
+
+    Documents of similar size have equally many reference sets, or one has twice
+    as many; then each two of them are taken together.
+    """
+    found, counts = np.zeros(len(sizes), bool), np.array([len(x) for x in overlaps])
+    for references in np.unique(counts):
+        among = np.flatnonzero((counts == references) | (counts == 2 * references))
+        shares = np.stack([np.frombuffer(overlaps[i], np.uint8).reshape(-1, references).sum(axis=0, dtype=np.int64) for i in among])
+        for place, i in enumerate(among):
+            both = sizes[i] + sizes[among]
+            fits = apart[i, among] & (100 * np.minimum(sizes[i], sizes[among]) >= percent * np.maximum(sizes[i], sizes[among]))
+            near = np.flatnonzero(fits)
+            least = np.abs(shares[near] - shares[place]).sum(axis=1)
+            found[i] |= (100 * (both[near] - least) >= percent * (both[near] + least)).any()
     return found
 
 
@@ -158,7 +170,7 @@ def similar_texts(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, Dat
             kept = {"pivot": [], "low": [], "high": [], "node": [], "part": []}
             for pivot, low, high, members in zip(*(c.to_pylist() for c in batch.columns)):
                 of = np.array([m["part"] for m in members])
-                overlaps = np.frombuffer(b"".join(m["overlaps"] for m in members), np.uint8).reshape(-1, REFERENCES).astype(np.int64)
+                overlaps = [m["overlaps"] for m in members]
                 for i in np.flatnonzero(_possible(np.array([m["size"] for m in members]), overlaps, _apart(of, low, high), percent)):
                     for name, value in zip(kept, (pivot, low, high, members[i]["node"], members[i]["part"])):
                         kept[name].append(value)
