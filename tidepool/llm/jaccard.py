@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
 from tidepool.llm.store import saved
-from tidepool.llm.wordhash import split_words, text_slices, whole_windows, window_hashes
+from tidepool.llm.wordhash import mix, split_words, text_slices, whole_windows, window_hashes
 
 #: N-gram counts are summed in so many slots; they only order the n-grams, so shared slots do no harm.
 SLOTS = 1 << 17
 #: Least number of reference sets, n-grams in each at most, and documents in a part of a region.
-REFERENCES, PER_REFERENCE, PART = 64, 8, 64
+REFERENCES, PER_REFERENCE, PART = 64, 8, 256
 #: N-grams compared at once within a pair of parts.
-STRIP = 1 << 15
+STRIP = 1 << 13
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -137,9 +137,10 @@ def _linked(sets: list[np.ndarray], apart: np.ndarray, percent: int) -> np.ndarr
     return apart & (100 * common >= percent * (sizes[:, None] + sizes - common))
 
 
-def _apart(parts: np.ndarray, low: int, high: int) -> np.ndarray:
-    """Pairs that a pair of parts has to compare: all within one part, or those across two."""
-    return ~np.eye(len(parts), dtype=bool) if low == high else parts[:, None] != parts
+def _apart(parts: np.ndarray) -> np.ndarray:
+    """Pairs to compare: those across two parts, or all if there is only one."""
+    across = parts[:, None] != parts
+    return across if across.any() else ~np.eye(len(parts), dtype=bool)
 
 
 def similar_texts(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -167,16 +168,19 @@ def similar_texts(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, Dat
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = {"pivot": [], "low": [], "high": [], "node": [], "part": []}
-            for pivot, low, high, members in zip(*(c.to_pylist() for c in batch.columns)):
+            kept: dict[str, list[int]] = {"region": [], "node": [], "part": []}
+            for _, low, high, members in zip(*(c.to_pylist() for c in batch.columns)):
                 of = np.array([m["part"] for m in members])
-                overlaps = [m["overlaps"] for m in members]
-                for i in np.flatnonzero(_possible(np.array([m["size"] for m in members]), overlaps, _apart(of, low, high), percent)):
-                    for name, value in zip(kept, (pivot, low, high, members[i]["node"], members[i]["part"])):
-                        kept[name].append(value)
-            yield pa.RecordBatch.from_pydict(kept, pa.schema([("pivot", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("node", pa.int64()), ("part", pa.int32())]))
+                near = _possible(np.array([m["size"] for m in members]), [m["overlaps"] for m in members], _apart(of), percent)
+                # Several pivots often have the same members left; such regions get the same name and are joined once.
+                left = sorted((members[i]["node"], int(of[i] == high != low)) for i in np.flatnonzero(near))
+                name = int(window_hashes(mix(np.array(left, np.int64).view(np.uint64).ravel()), 2 * len(left)).view(np.int64)[0]) if left else 0
+                kept["region"] += [name] * len(left)
+                kept["node"] += [node for node, _ in left]
+                kept["part"] += [part for _, part in left]
+            yield pa.RecordBatch.from_pydict(kept, pa.schema([("region", pa.int64()), ("node", pa.int64()), ("part", pa.int32())]))
 
-    possible = saved(groups.mapInArrow(screen, "pivot long, low int, high int, node long, part int"), "possible-partners")
+    possible = saved(groups.mapInArrow(screen, "region long, node long, part int").distinct(), "possible-partners")
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,14 +191,14 @@ def similar_texts(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, Dat
     wanted = saved(possible.select("node").distinct().join(facts, "node").select("node", "content"), "wanted-sets")
     texts = docs.join(wanted, "content").select("node", "text").dropDuplicates(["node"])
     sets = saved(texts.mapInArrow(read_sets, "node long, shingles binary"), "wanted-shingles")
-    groups = possible.join(sets, "node").groupBy("pivot", "low", "high").agg(F.collect_list(F.struct("node", "part", "shingles")).alias("members"))
+    groups = possible.join(sets, "node").groupBy("region").agg(F.collect_list(F.struct("node", "part", "shingles")).alias("members"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
-                _, low, high, members = (c[at].as_py() for c in batch.columns)
+                members = batch.column(1)[at].as_py()
                 nodes, of = np.array([m["node"] for m in members]), np.array([m["part"] for m in members])
-                linked = _linked([np.frombuffer(m["shingles"], np.uint64) for m in members], _apart(of, low, high), percent)
+                linked = _linked([np.frombuffer(m["shingles"], np.uint64) for m in members], _apart(of), percent)
                 label = np.arange(len(nodes))
                 while True:
                     least = np.minimum(label, np.where(linked, label, len(nodes)).min(axis=1))
