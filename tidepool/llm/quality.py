@@ -28,6 +28,8 @@ REPEAT_WINDOW = 3
 #: Shares of votes good, poor and none that a rule is expected to give to poor and to good texts.
 EXPECTED = ((0.7, 0.25, 0.05), (0.948, 0.002, 0.05))
 EXPECTED_SHARE = 0.1
+#: Share of good texts that a rule calls poor, at most.
+FALSE_ALARMS = 0.002
 
 
 class Rule(NamedTuple):
@@ -140,8 +142,7 @@ def fit_accuracies(votes: np.ndarray, weights: np.ndarray, steps: int = 100) ->
     the most frequent fault alone would become the poor class.
     """
     cast = np.stack([votes == v for v in (0, 1, -1)], axis=2).astype(float)
-    poor = np.clip((votes == 1).sum(axis=1) / np.maximum(1, (votes >= 0).sum(axis=1)), 0.05, 0.95)
-    poor[(votes == 1).any(axis=1)] = 0.9
+    poor = np.where((votes == 1).any(axis=1), 0.95, 0.001)
     change = np.zeros((votes.shape[1], 3))
     prior = 0.0
     expected = EXPECTED_SHARE * weights.sum() * np.array(EXPECTED)
@@ -150,6 +151,8 @@ def fit_accuracies(votes: np.ndarray, weights: np.ndarray, steps: int = 100) ->
         prior = float(np.log((a.sum() + 1) / (b.sum() + 1)))
         given_poor = (np.einsum("p,prv->rv", a, cast) + expected[0]) / (a.sum() + expected[0].sum())
         given_good = (np.einsum("p,prv->rv", b, cast) + expected[1]) / (b.sum() + expected[1].sum())
+        # Else a frequent single fault would pass for a habit of good texts.
+        given_good[:, 1] = np.minimum(given_good[:, 1], FALSE_ALARMS)
         change = np.log(given_poor / given_good)
         change[:, 0] = np.minimum(change[:, 0], 0)
         change[:, 1] = np.maximum(change[:, 1], 0)
