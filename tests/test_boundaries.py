@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tidepool.functions.text import strict_whole
 from tidepool.operators import aggregates, alerts, joins, lateness, patterns, transforms, udfs, windows
 
 
@@ -112,6 +113,24 @@ def test_word_split_keeps_inner_empty_pieces(spark):
     assert rows(toks, "line_no", "pos", "word") == [(1, 0, "a"), (1, 1, ""), (1, 2, "b"), (2, 0, "")]
 
 
+def test_word_split_keeps_line_ends(spark):
+    lines = spark.createDataFrame([(1, "a b  \r"), (2, "a  "), (3, "b \n ")], "line_no bigint, line string")
+    assert rows(aggregates.tokens(lines), "line_no", "pos", "word") == [
+        (1, 0, "a"), (1, 1, "b"), (1, 2, ""), (1, 3, "\r"), (2, 0, "a"), (2, 1, " "), (3, 0, "b"), (3, 1, "\n")]
+
+
+def test_user_parser_reads_all_64_bit_numbers(spark):
+    numbers = ["9007199254740993", "1777851903123456789", "9223372036854775807", "-9223372036854775808",
+               "9223372036854775808", "-9223372036854775809", "007", "-0", "1\r", "", "12x", "--1"]
+    lines = spark.createDataFrame([(i, f"s,{n},1.5") for i, n in enumerate(numbers)], "line_no bigint, line string")
+    native = {r.line_no: r.ts for r in lines.select("line_no", strict_whole(F.split("line", ",")[1]).alias("ts")).collect()}
+    mapped = udfs.udf_map(lines, udfs.parse_reading, "line", ["line_no"])
+    tagged = udfs.rich_map(lines, udfs.TaggingReadingParser(), "line_no bigint, subtask int, id string, ts bigint, vc double")
+    assert {r.line_no: r.ts for r in mapped.collect()} == native
+    assert {r.line_no: r.ts for r in tagged.collect()} == native
+    assert native[1] == 1777851903123456789 and native[4] is None
+
+
 def test_flat_map_split_pieces(spark):
     lines = spark.createDataFrame([(1, "a,,b,"), (2, ""), (3, ",,"), (4, ",x, y")], "line_no bigint, line string")
     got = transforms.flat_map_split(lines, "line", ",", keep=["line_no"])

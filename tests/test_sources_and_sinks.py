@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from tidepool.plans import ingest
 from tidepool.session import new_work_dir
 from tidepool.sources import files, sinks
 from tidepool.sources.text import parse_access_log, parse_sensor_lines
@@ -29,6 +30,30 @@ def test_sensor_lines(spark):
     assert bad.where(F.col("reason").isNull()).count() == 0
 
 
+def test_line_ends_are_no_part_of_a_number(spark):
+    texts = ["s,1,2.5\r", "s,1\r,2.5", "s,1,2.5 ", "s,1,2.5\u0085", "s,1,2.5\n", "s,1,2.5"]
+    good, bad = parse_sensor_lines(lines(spark, texts))
+    assert [r.line_no for r in good.collect()] == [5]
+    assert sorted(r.line for r in bad.collect()) == sorted(texts[:5])
+
+
+def test_text_survives_a_file_table(spark):
+    path = new_work_dir(spark, "csv_text_test")
+    ddl = "id STRING, timestamp BIGINT, vc DOUBLE"
+    kept = [(" a ", 1, 1.0), ("a,b", 2, None), ('say "hi"', 3, 3.5), ("", 4, 0.0), (None, 5, 1.0), ("back\\slash", 6, 2.0)]
+    rows = spark.createDataFrame(kept, ddl)
+    for _ in range(2):
+        rows.write.options(**files.CSV_OPTIONS).mode("append").csv(path)
+    back = [tuple(r) for r in files.read_csv_table(spark, path, ddl).collect()]
+    assert sorted(back, key=repr) == sorted(kept * 2, key=repr)
+
+
+def test_second_insert_keeps_earlier_rows(spark, data_root):
+    path = new_work_dir(spark, "csv_insert_test")
+    once = ingest.sensor_table_insert(spark, f"{data_root}/sf0.001", path).count()
+    assert ingest.sensor_table_insert(spark, f"{data_root}/sf0.001", path).count() == 2 * once
+
+
 def test_access_lines(spark):
     ok = "10.0.0.1 u7 - 03/05/2026:23:45:03 +0000 GET /a?b=%20c"
     texts = [ok, "10.0.0.1  u7 - 03/05/2026:23:45:03 +0000 GET /a", "10.0.0.1 - - 31/02/2026:00:00:00 +0000 GET /",

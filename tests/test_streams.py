@@ -110,6 +110,35 @@ def test_create_then_pay_stream_matches_first_later_pay(spark):
         (4, "paid", 200, 200), (4, "paid", 200, 200), (5, "timeout", 500, None)], key=repr)
 
 
+def test_order_check_stream_reports_late_events(spark):
+    orders = "order_id bigint, event_type string, tx_id string, ts bigint, seq bigint"
+    batches = [
+        [(1, "create", "", 100_000, 0), (2, "create", "", 100_000, 1), (3, "pay", "t3", 100_000, 2), (4, "create", "", 100_000, 3), (4, "pay", "t4", 100_900, 4)],
+        [(9, "create", "", 110_000, 5)],
+        [(1, "pay", "t1", 109_500, 6), (3, "create", "", 109_400, 7)],
+    ]
+    base = tempfile.mkdtemp(prefix="tidepool-stream-test-")
+    for batch in batches:
+        spark.createDataFrame(batch, orders).write.mode("append").parquet(f"{base}/source")
+        stream = jobs.order_check_stream(jobs.file_stream(spark, f"{base}/source", orders), watermark="1000 seconds")
+        jobs.run_available(stream, jobs.batch_folders(f"{base}/sink"), f"{base}/checkpoint")
+    assert rows(spark.read.parquet(f"{base}/sink").where("order_id < 9"), "order_id", "status") == [
+        (1, "missing_pay"), (1, "paid_late"), (2, "missing_pay"), (3, "missing_create"), (3, "paid"), (4, "paid")]
+
+
+def test_unsorted_files_of_one_part_are_one_micro_batch(spark):
+    data = readings_data()
+    base = tempfile.mkdtemp(prefix="tidepool-stream-test-")
+    for part in (data[:7], data[7:14]):
+        mixed = spark.createDataFrame(part[::-1], READINGS).repartition(4)
+        mixed.write.mode("append").parquet(f"{base}/source")
+        stream = jobs.count_window_stream(jobs.file_stream(spark, f"{base}/source", READINGS), size=2)
+        jobs.run_available(stream, jobs.batch_folders(f"{base}/sink"), f"{base}/checkpoint")
+    want = windows.count_windows(spark.createDataFrame(data[:14], READINGS), ["id"], "seq", 2)
+    cols = ("id", "window_no", "last_seq", "cnt")
+    assert rows(spark.read.parquet(f"{base}/sink"), *cols) == rows(want, *cols)
+
+
 def test_first_event_timer_stream_fires_once_per_key(spark):
     data = readings_data() + [("zz", 500_000, 0.0, 99)]
     got = replay(spark, data, READINGS, lambda s: jobs.first_event_timer_stream(s, delay_s=1, watermark="1 hour"))

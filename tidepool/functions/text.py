@@ -14,15 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: An optional minus sign and digits only.
-WHOLE_PATTERN = r"^-?[0-9]+$"
+WHOLE_PATTERN = r"^-?[0-9]+\z"
 #: Digits with an optional sign and one optional decimal point; no spaces, no exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def split_dropping_trailing(col: Column, sep: str) -> Column:
     """Split ``col`` at every ``sep`` (a single literal character), dropping trailing empty pieces."""
     esc = re.escape(sep)
-    stripped = F.regexp_replace(col, f"({esc})+$", "")
+    # \z is the very end; $ would also match before a final line end.
+    stripped = F.regexp_replace(col, rf"({esc})+\z", "")
     return (
         F.when(col == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

@@ -1,4 +1,4 @@
-"""Comma-separated file tables declared with a fixed schema (no header, no quoting)."""
+"""Comma-separated file tables declared with a fixed schema (no header, quotes only where needed)."""
 
 from __future__ import annotations
 
@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.sources.text import sensor_lines_positional
 
-#: Reader and writer options of a plain comma-separated file table.
-CSV_OPTIONS = {"header": "false", "sep": ",", "quote": "\u0000", "escape": "\u0000", "nullValue": ""}
+#: Reader and writer options of a comma-separated file table. Text comes back as it was written: with its
+#: spaces, commas and quotes, and empty text (two quotes) apart from null (``\N``, or nothing at all).
+CSV_OPTIONS = {
+    "header": "false", "sep": ",", "quote": '"', "escape": '"', "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _options_sql(path: str) -> str:
     opts = {**CSV_OPTIONS, "path": path}
-    return ", ".join(f"'{k}' '{v}'" for k, v in opts.items())
+    escaped = {k: v.replace("\\", "\\\\") for k, v in opts.items()}
+    return ", ".join(f"'{k}' '{v}'" for k, v in escaped.items())
 
 
 def register_csv_table(spark: SparkSession, name: str, path: str, ddl: str) -> None:

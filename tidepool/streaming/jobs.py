@@ -27,10 +27,17 @@ from tidepool.sources.text import parse_access_log, parse_sensor_lines
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def file_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Replayable stream of the Parquet files under ``folder``, oldest first, a bounded number per trigger."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+def file_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replayable stream of the Parquet files under ``folder``, oldest first.
+
+    Each trigger takes all new files, or at most ``max_files_per_trigger``. Jobs
+    that need rows in ``seq`` order between micro-batches must get all files of
+    one stretch of ``seq`` in one trigger.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
@@ -740,22 +747,33 @@ ORDER_OUT = "order_id long, create_ts long, pay_ts long, status string"
 ORDER_STATE = "create_ts long, pay_ts long, reported boolean"
 
 
-def order_check_stream(orders: DataFrame, limit: int = 900, watermark: str = "1 hour") -> DataFrame:
+def order_check_stream(orders: DataFrame, limit: int = 900, watermark: str = "1 hour", keep: int = 86_400) -> DataFrame:
     """Order classification on a stream: paid, paid_late, missing_pay, missing_create.
 
-    A key times out ``limit`` seconds of event time after its first event; a
-    pay that arrives after the timeout is reported as ``paid_late``.
+    An order with one event only is reported missing once the watermark is
+    ``limit`` seconds past it. If the other event still comes within ``keep``
+    more seconds, the order is reported again, as paid or paid_late. After that
+    the order leaves the state.
     """
     rows = event_time(orders)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         c, p, reported = state.get if state.exists else (None, None, False)
+
+        def wake(seconds: int) -> None:
+            first = min(x for x in (c, p) if x is not None)
+            state.setTimeoutTimestamp(max((first + seconds) * 1000, state.getCurrentWatermarkMs() + 1))
+
         if state.hasTimedOut:
-            if not reported:
-                status = "missing_pay" if p is None else "missing_create"
-                state.update((c, p, True))
-                yield pd.DataFrame({"order_id": [key[0]], "create_ts": [c], "pay_ts": [p], "status": [status]})
+            if reported:
+                state.remove()
+                return
+            status = "missing_pay" if p is None else "missing_create"
+            state.update((c, p, True))
+            wake(limit + keep)
+            yield pd.DataFrame({"order_id": [key[0]], "create_ts": [c], "pay_ts": [p], "status": [status]})
             return
+        settled = c is not None and p is not None
         for b in batches:
             creates = b.loc[b["event_type"] == "create", "ts"]
             pays = b.loc[b["event_type"] != "create", "ts"]
@@ -763,17 +781,12 @@ def order_check_stream(orders: DataFrame, limit: int = 900, watermark: str = "1
                 c = int(creates.min()) if c is None else min(c, int(creates.min()))
             if len(pays):
                 p = int(pays.min()) if p is None else min(p, int(pays.min()))
-        first = min(x for x in (c, p) if x is not None)
-        if c is not None and p is not None and not reported:
+        complete = c is not None and p is not None
+        state.update((c, p, reported or complete))
+        wake(limit + keep if reported or complete else limit)
+        if complete and not settled:
             status = "paid" if p - c <= limit else "paid_late"
-            state.update((c, p, True))
             yield pd.DataFrame({"order_id": [key[0]], "create_ts": [c], "pay_ts": [p], "status": [status]})
-            return
-        if reported and c is not None and p is not None:
-            state.update((c, p, True))
-            return
-        state.update((c, p, reported))
-        state.setTimeoutTimestamp(max((first + limit) * 1000, state.getCurrentWatermarkMs() + 1))
 
     return (rows.withWatermark("event_time", watermark).groupBy("order_id")
             .applyInPandasWithState(step, ORDER_OUT, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout))
