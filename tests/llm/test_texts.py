@@ -84,7 +84,7 @@ def test_licenses(spark):
         ("a/LICENSE", "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software"),
         ("a/b/c/x.py", "code"), ("a/y.py", "# Licensed under the Apache License, Version 2.0\ncode"), ("a/b/LICENSE", "Licensed under CC BY-NC 4.0."),
         ("z.py", None), (None, "Released under the MIT License."), ("a/n.py", ""), ("a/b/c/x.py", "code"),
-    ]
+    ]
     files = spark.createDataFrame(rows, "path string, text string").withColumn("license", F.lit("clash"))
     got = licenses.scan_licenses(files).collect()
     assert len(got) == len(rows)
