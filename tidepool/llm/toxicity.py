@@ -14,10 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.store import saved
 from tidepool.llm.wordhash import split_words, text_slices
 
 #: Labelled documents of each kind to learn from, at most; those of smallest id hash.
@@ -97,48 +97,74 @@ def text_scores(texts: pa.Array, model: Model) -> np.ndarray:
     return -np.expm1(np.bincount(found.rows, np.log1p(-np.minimum(sentence_scores(found, model), 1 - 1e-12)), len(texts)))
 
 
-def _xlogx(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """Evidence that ``seen`` documents are not the ``expected`` number; 0 where none was seen."""
-    return seen * np.log(np.maximum(seen, 1) / expected)
-
-
-def learn(texts: pa.Array, toxic: np.ndarray, steps: int = 400, rate: float = 0.1, shrink: float = 1e-3) -> Model:
-    """Fit word weights so that noisy-or over sentences agrees with the labels of whole texts."""
-    sentences, words, doc_of, base = [], [], [], 0
-    for a, b in text_slices(texts):
-        found = read_sentences(texts[a:b])
-        words.append(found.words)
-        sentences.append(found.sentence + base)
-        doc_of.append(found.rows + a)
-        base += len(found.rows)
-    if not words or not toxic.any() or toxic.all():
-        share = (toxic.sum() + 1) / (len(toxic) + 2) if len(toxic) else 0.0
-        return Model(np.empty(0, np.uint64), np.empty(0), float(np.log(share / (1 - share))) if share else -10.0)
-    words, sentences, doc_of = map(np.concatenate, (words, sentences, doc_of))
-
-    ids, of = np.unique(words, return_inverse=True)
-    held = np.unique(doc_of[sentences] * np.int64(len(ids)) + of)
-    in_toxic = toxic[held // len(ids)]
-    bad, good = (np.bincount(held[m] % len(ids), minlength=len(ids)) for m in (in_toxic, ~in_toxic))
-    share = toxic.mean()
-    evidence = 2 * (_xlogx(bad, share * (bad + good)) + _xlogx(good, (1 - share) * (bad + good)))
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """In how many toxic (``bad``) and other (``good``) ``texts`` each word stands."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column(1).to_numpy(zero_copy_only=False) == 1
+            for a, b in text_slices(batch.column(0)):
+                found = read_sentences(batch.column(0)[a:b])
+                ids, of = np.unique(found.words, return_inverse=True)
+                if len(ids):
+                    held = np.unique(found.rows[found.sentence] * np.int64(len(ids)) + of)
+                    in_toxic = toxic[a:b][held // len(ids)]
+                    bad, good = (np.bincount(held[m] % len(ids), minlength=len(ids)) for m in (in_toxic, ~in_toxic))
+                    yield pa.RecordBatch.from_pydict({"word": ids.view(np.int64), "bad": bad, "good": good})
+
+    counts = texts.select("text", "toxic").mapInArrow(run, "word long, bad long, good long")
+    return counts.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+
+
+def _typical_words(counts: DataFrame, share: float) -> np.ndarray:
+    """The words most typical of toxic texts, which are ``share`` of all; :data:`FEATURES` at most, sorted."""
+
+    def surprise(seen: str, part: float) -> Column:
+        return F.col(seen) * F.log(F.greatest(F.col(seen), F.lit(1)) / (part * (F.col("bad") + F.col("good"))))
+
     # Of so many words some stand out by chance; this bound leaves about one of them.
-    evidence[(bad < share * (bad + good)) | (evidence < 2 * np.log(len(ids)))] = -np.inf
-    chosen = np.argsort(-evidence, kind="stable")[:FEATURES]
-    chosen = np.sort(chosen[np.isfinite(evidence[chosen])])
-    place = np.full(len(ids), -1)
-    place[chosen] = np.arange(len(chosen))
-
-    used = place[of] >= 0
-    pairs = np.unique(sentences[used] * np.int64(max(1, len(chosen))) + place[of[used]])
-    sentence, feature = pairs // max(1, len(chosen)), pairs % max(1, len(chosen))
-    live, sentence = np.unique(sentence, return_inverse=True)
-    docs = doc_of[live]
-    quiet = np.bincount(doc_of, minlength=len(toxic)) - np.bincount(docs, minlength=len(toxic))
+    least = 2 * np.log(max(1, counts.count()))
+    scored = counts.where(F.col("bad") >= share * (F.col("bad") + F.col("good"))).select("word", (2 * (surprise("bad", share) + surprise("good", 1 - share))).alias("evidence"))
+    chosen = scored.where(F.col("evidence") >= float(least)).orderBy(F.desc("evidence"), "word").limit(FEATURES).toPandas()
+    return np.sort(chosen["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def _marks(texts: DataFrame, words: np.ndarray) -> DataFrame:
+    """Per text its number of ``sentences``, and ``marks``: sentence * len(words) + place of each of ``words`` in it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_slices(batch.column(2)):
+                found = read_sentences(batch.column(2)[a:b])
+                sentences = np.bincount(found.rows, minlength=b - a)
+                known, at = _lookup(found.words, words)
+                marks = np.unique(found.sentence[known] * np.int64(max(1, len(words))) + at)
+                ends = np.cumsum(sentences) * max(1, len(words))
+                offsets = np.append(0, np.searchsorted(marks, ends)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*(c[a:b] for c in batch.columns[:2]), pa.array(sentences), pa.ListArray.from_arrays(pa.array(offsets), pa.array(marks, pa.int64()))],
+                    ["id", "toxic", "sentences", "marks"],
+                )
+
+    return texts.select("id", "toxic", "text").mapInArrow(run, "id long, toxic int, sentences long, marks array<long>")
+
+
+def fit(marked: pa.Table, words: np.ndarray, steps: int = 400, rate: float = 0.1, shrink: float = 1e-3) -> Model:
+    """Weigh ``words`` so that noisy-or over sentences agrees with the labels of whole texts (see :func:`_marks`)."""
+    toxic, marks = marked["toxic"].to_numpy() == 1, marked["marks"].combine_chunks()
+    text_of = np.repeat(np.arange(len(toxic)), marks.value_lengths().to_numpy())
+    place = marks.flatten().to_numpy()
+    sentence, feature = place // max(1, len(words)), place % max(1, len(words))
+    # Sentences are numbered within a slice of texts, so the text tells equal numbers apart.
+    span = np.int64(sentence.max() + 1 if len(sentence) else 1)
+    live, sentence = np.unique(text_of * span + sentence, return_inverse=True)
+    docs = live // span
+    quiet = marked["sentences"].to_numpy() - np.bincount(docs, minlength=len(toxic))
 
     # Adam on the log-likelihood of the labels; log(1 - p) of a sentence is -log(1 + exp(odds)).
-    theta = np.append(np.zeros(len(chosen)), -6.0)
+    theta = np.append(np.zeros(len(words)), -6.0)
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
+    share = toxic.mean()
     weight = np.sqrt((1 - share) / share)  # toxic documents are few; half way to even classes
     for step in range(1, steps + 1):
         odds = theta[-1] + np.bincount(sentence, theta[feature], len(live))
@@ -147,12 +173,12 @@ def learn(texts: pa.Array, toxic: np.ndarray, steps: int = 400, rate: float = 0.
         by_doc = np.where(toxic, weight * (1 - p) / p, -1.0) / len(toxic)
         by_sentence = by_doc[docs] / (1 + np.exp(-odds))
         slope = np.append(
-            np.bincount(feature, by_sentence[sentence], len(chosen)), by_sentence.sum() + (by_doc * quiet).sum() / (1 + np.exp(-theta[-1]))
+            np.bincount(feature, by_sentence[sentence], len(words)), by_sentence.sum() + (by_doc * quiet).sum() / (1 + np.exp(-theta[-1]))
         )
-        slope[:-1] -= shrink * theta[:-1] / np.sqrt(len(chosen) + 1)
+        slope[:-1] -= shrink * theta[:-1] / np.sqrt(len(words) + 1)
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         theta = theta + rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return Model(ids[chosen], theta[:-1], float(theta[-1]))
+    return Model(words, theta[:-1], float(theta[-1]))
 
 
 def is_held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
@@ -163,16 +189,21 @@ def is_held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from at most ``sample`` toxic and ``sample`` other documents that are not held out.
 
-    Labels other than 0 and 1 are ignored; of repeated labels the highest counts.
+    Labels other than 0 and 1 are ignored; of repeated labels the highest counts,
+    and repeated rows count once. The driver gets the places of typical words, no texts.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     rows = known.where(F.col("doc_id").isNotNull())
     luck = F.xxhash64("doc_id")
     picked = rows.where("toxic = 1").orderBy(luck, "doc_id").limit(sample).union(rows.where("toxic = 0").orderBy(luck, "doc_id").limit(sample))
-    table = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic").toArrow().combine_chunks()
-    order = pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")])
-    table = table.take(order).combine_chunks()
-    return learn(pa.concat_arrays(table["text"].chunks) if len(table) else pa.array([], pa.string()), table["toxic"].to_numpy() == 1)
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(F.xxhash64("doc_id", "text").alias("id"), F.col("toxic").cast("int").alias("toxic"), "text")
+    texts = saved(texts.dropDuplicates(["id"]), "labelled-texts")
+    found = texts.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    if found["toxic"] in (0, found["n"]):
+        share = (found["toxic"] + 1) / (found["n"] + 2)
+        return Model(np.empty(0, np.uint64), np.empty(0), float(np.log(share / (1 - share))) if found["n"] else -10.0)
+    words = _typical_words(saved(_word_counts(texts), "word-labels"), found["toxic"] / found["n"])
+    return fit(_marks(texts, words).toArrow().sort_by("id"), words)
 
 
 def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
