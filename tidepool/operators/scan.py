@@ -27,13 +27,12 @@ from pyspark.sql import functions as F
 
 #: Target number of rows per bucket of the order column.
 ROWS_PER_BUCKET = 1 << 20
-#: Largest number of buckets whose carry table is broadcast for unkeyed scans.
-BROADCAST_MAX_BUCKETS = 1 << 20
 #: Rows generated per chunk when one row is expanded into many.
 EXPAND_CHUNK = 1 << 16
 
 COPIES = "_copies"
 BUCKET = "_bucket"
+GROUP = "_group"
 
 
 @dataclass(frozen=True)
@@ -56,8 +55,7 @@ class Buckets:
     """Equal-width buckets ``floor((col - lo) / width)`` of one order column.
 
     ``count`` is the number of buckets over the column's range, or None when
-    the range was not measured (then carries are always joined, and only
-    adaptive execution may broadcast them, after seeing their size).
+    the range was not measured.
     """
 
     column: str
@@ -70,19 +68,22 @@ class Buckets:
 
 
 def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buckets:
-    """Choose bucket widths from the range and row count of ``column``.
+    """Choose bucket widths from the row count of ``column`` and where most rows lie.
 
-    Runs one small aggregate (min, max, count of a single column).
+    The range that holds all but the lowest and highest hundredth of the rows
+    sets the width, so a few far-off values add a few buckets and do not widen
+    the others. Runs one small aggregate over a single column.
     """
+    ends = F.percentile_approx(column, [0.01, 0.99], 1000)
     row = df.agg(
-        F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("n")
+        F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("n"), ends.alias("ends")
     ).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None or n == 0:
+    if row["lo"] is None:
         return Buckets(column, 0, 1, 1)
-    lo, hi = int(lo), int(hi)
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
+    lo, hi = int(row["lo"]), int(row["hi"])
+    n_buckets = max(1, math.ceil(row["n"] / rows_per_bucket))
+    first, last = (lo, hi) if n_buckets == 1 else map(int, row["ends"])
+    width = math.ceil((last - first + 1) / n_buckets)
     return Buckets(column, lo, width, math.ceil((hi - lo + 1) / width))
 
 
@@ -124,15 +125,6 @@ def expand_copies(
     return explode_range(df, F.lit(0), F.col(copies) - 1, index, spread=spread).drop(copies)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
-
-
 def prefix_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -146,17 +138,20 @@ def prefix_scan(
 
     ``order[0]`` must be an integer column; it defines the buckets.  ``order``
     must be unique within ``keys``.  Exact for any data size: only per-bucket
-    totals (one row per non-empty key and bucket) cross bucket boundaries.
+    totals (one row per non-empty key and bucket) cross bucket boundaries. The
+    rows are shuffled once, for the windows inside buckets and the join of the
+    carries alike.
     """
     keys, order = list(keys), list(order)
     if buckets is None:
         buckets = plan_buckets(width_source if width_source is not None else df, order[0], rows_per_bucket)
-    df = df.withColumn(BUCKET, buckets.expr())
+    # One column for keys and bucket: unlike its fields it is never null, so plain equality joins it.
+    df = df.withColumn(GROUP, F.struct(*[F.col(k) for k in keys], buckets.expr().alias(BUCKET)))
     tmp = {p.name: f"_v_{p.name}" for p in prefixes}
     df = df.withColumns({tmp[p.name]: p.value for p in prefixes})
 
     ordering = [F.col(c) for c in order]
-    local = Window.partitionBy(*keys, BUCKET).orderBy(*ordering)
+    local = Window.partitionBy(GROUP).orderBy(*ordering)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -179,8 +174,8 @@ def prefix_scan(
         else:
             raise ValueError(f"unknown prefix kind {p.kind!r}")
 
-    totals = df.groupBy(*keys, BUCKET).agg(*total_aggs)
-    across = Window.partitionBy(*keys).orderBy(BUCKET)
+    totals = df.groupBy(GROUP).agg(*total_aggs)
+    across = Window.partitionBy(*[F.col(GROUP)[k] for k in keys]).orderBy(F.col(GROUP)[BUCKET])
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carries = {}
     for p in prefixes:
@@ -195,37 +190,38 @@ def prefix_scan(
             carries[f"_c_{p.name}"] = F.lag(t, 1).over(across)
         else:
             carries[f"_c_{p.name}"] = F.lead(t, 1).over(across)
-    carry = totals.withColumns(carries).select(*keys, BUCKET, *carries.keys())
-    if buckets.count is not None and buckets.count <= 1:
-        # One bucket per key: nothing is carried.
-        carry = None
-    elif not keys and buckets.count is not None and buckets.count <= BROADCAST_MAX_BUCKETS:
-        # Unkeyed: at most `buckets.count` rows, a size known here.
-        carry = F.broadcast(carry)
-
-    out = df if carry is None else _null_safe_join(df, carry, [*keys, BUCKET], "left")
-    first_in_bucket = F.row_number().over(local) == 1
-    last_in_bucket = F.lead(F.lit(True), 1).over(local).isNull()
+
+    # Values inside the bucket first, then the carries.
+    inside = {"_first_row": F.row_number().over(local) == 1, "_last_row": F.lead(F.lit(True), 1).over(local).isNull()}
+    inside = {k: v for k, v in inside.items() if any(p.kind == ("last" if k == "_first_row" else "next") for p in prefixes)}
+    for p in prefixes:
+        v, frame = F.col(tmp[p.name]), upto if p.inclusive else before
+        inside[f"_l_{p.name}"] = {
+            "sum": lambda: F.sum(v).over(frame),
+            "max": lambda: F.max(v).over(frame),
+            "min": lambda: F.min(v).over(frame),
+            "last": lambda: F.lag(v, 1).over(local),
+            "next": lambda: F.lead(v, 1).over(local),
+        }[p.kind]()
+    out = df.withColumns(inside)
+    if buckets.count == 1:
+        # All rows of a key lie in one bucket: there is nothing to carry.
+        out = out.withColumns({f"_c_{p.name}": F.lit(None) for p in prefixes})
+    else:
+        out = out.join(totals.withColumns(carries).select(GROUP, *carries), GROUP, "left")
+
     cols = {}
     for p in prefixes:
-        v = F.col(tmp[p.name])
-        c = F.lit(None) if carry is None else F.col(f"_c_{p.name}")
-        frame = upto if p.inclusive else before
+        loc, c = F.col(f"_l_{p.name}"), F.col(f"_c_{p.name}")
         if p.kind == "sum":
-            loc = F.sum(v).over(frame)
-            cols[p.name] = F.when(loc.isNull() & c.isNull(), F.lit(None)).otherwise(
-                F.coalesce(loc, F.lit(0)) + F.coalesce(c, F.lit(0))
-            )
+            cols[p.name] = F.when(loc.isNotNull() | c.isNotNull(), F.coalesce(loc, F.lit(0)) + F.coalesce(c, F.lit(0)))
         elif p.kind == "max":
-            cols[p.name] = F.greatest(F.max(v).over(frame), c)
+            cols[p.name] = F.greatest(loc, c)
         elif p.kind == "min":
-            cols[p.name] = F.least(F.min(v).over(frame), c)
-        elif p.kind == "last":
-            cols[p.name] = F.when(first_in_bucket, c).otherwise(F.lag(v, 1).over(local))
+            cols[p.name] = F.least(loc, c)
         else:
-            cols[p.name] = F.when(last_in_bucket, c).otherwise(F.lead(v, 1).over(local))
-    out = out.withColumns(cols)
-    return out.drop(BUCKET, *tmp.values(), *[f"_c_{p.name}" for p in prefixes])
+            cols[p.name] = F.when(F.col("_first_row" if p.kind == "last" else "_last_row"), c).otherwise(loc)
+    return out.withColumns(cols).drop(GROUP, *tmp.values(), *inside, *[f"_c_{p.name}" for p in prefixes])
 
 
 def sequence_positions(
