@@ -96,3 +96,9 @@ def test_job_equals_its_sql(spark, dataset, name):
     base, con = dataset
     job, sql = CASES[name]
     assert spark_rows(job(spark, base)) == sql_rows(con, sql)
+
+
+def test_estimated_visitors_are_near_the_exact_count(spark, data_root):
+    exact, near = ([tuple(r) for r in f(spark, f"{data_root}/sf0.01").orderBy("window_end").collect()] for f in (traffic.hourly_uv, traffic.hourly_uv_approx))
+    assert exact and [r[0] for r in exact] == [r[0] for r in near]
+    assert all(abs(a[1] - b[1]) <= 0.05 * a[1] for a, b in zip(exact, near))
