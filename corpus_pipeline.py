@@ -29,9 +29,9 @@ def drop_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without passages of 50 words that an earlier one has; those with nothing left go."""
+    """Documents without passages of 50 words that an earlier one has, else unchanged; those with nothing left go."""
     kept = passages.remove_repeats(docs, carry=("lang", "source"))
-    kept = kept.where("n_words = 0 or n_removed < n_words").withColumn("n_chars", F.length("text").cast("long"))
+    kept = kept.where("n_words = 0 or n_removed < n_words").withColumn("n_chars", F.length(F.coalesce("text", F.lit(""))).cast("long"))
     return kept.select(*COLUMNS)
 
 

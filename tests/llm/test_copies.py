@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -47,12 +48,31 @@ def test_passages_match_brute_force(docs):
     expected = {}
     for i, words in texts.items():
         gone = {p for at in range(len(words) - window + 1) if first[tuple(words[at : at + window])] < i for p in range(at, at + window)}
-        expected[i] = (" ".join(w for p, w in enumerate(words) if p not in gone), len(words), len(gone))
-    got = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in passages.remove_repeats(docs, window, carry=("lang",)).collect()}
+        expected[i] = ([w for p, w in enumerate(words) if p not in gone], len(words), len(gone))
+    rows = passages.remove_repeats(docs, window, carry=("lang",)).collect()
+    got = {r.doc_id: (WORD.findall(r.text or ""), r.n_words, r.n_removed) for r in rows}
     assert got == expected
+    original = {r.doc_id: r.text for r in docs.collect()}
+    assert all(r.text == original[r.doc_id] for r in rows if not r.n_removed)
     assert any(n for _, _, n in got.values())
 
 
+def test_only_repeated_words_are_cut(spark):
+    passage = "\n".join(f"w{i}" for i in range(10))
+    texts = ["  é x\n\n\ty  z\n", passage, f"\tbefore é\n\n{passage}\n\n  after\n", f" {passage}\n", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.text for r in passages.remove_repeats(docs, 10).collect()}
+    assert got == {0: texts[0], 1: passage, 2: "\tbefore é\n\n\n\n  after\n", 3: " \n", 4: None}
+
+
+def test_passage_digest_joins_the_kept_words(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, passage), (2, f"\n a\n\n{passage}\tb "), (3, None)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.kept_sha256 for r in passages.document_passages(spark, str(tmp_path)).collect()}
+    assert got == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in ((1, passage), (2, "a b"), (3, ""))}
+
+
 def shingles(text: str | None, n: int) -> frozenset:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return frozenset(tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()

@@ -9,15 +9,15 @@ that of least hash is compared; equal runs agree on it, so none is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.store import saved
-from tidepool.llm.wordhash import BYTE_BASE, mix, split_words, text_slices, whole_windows, window_hashes
+from tidepool.llm.wordhash import BYTE_BASE, Words, mix, split_words, text_slices, whole_windows, window_hashes
 
 #: Words in a passage.
 WINDOW = 50
@@ -44,6 +44,19 @@ def _among(rows: np.ndarray, hashes: np.ndarray, wanted: pa.Array) -> np.ndarray
     return np.isin(tell(hashes, rows), tell(wanted.flatten().to_numpy().view(np.uint64), lists))
 
 
+def _outside(words: Words, gone: np.ndarray) -> np.ndarray:
+    """Which bytes lie outside the runs of words that are ``gone``; a run ends with its row."""
+    rows = words.rows()
+    joined = gone[1:] & gone[:-1] & (rows[1:] == rows[:-1])
+    first, last = gone.copy(), gone.copy()
+    first[1:] &= ~joined
+    last[:-1] &= ~joined
+    depth = np.zeros(len(words.data) + 1, np.int64)
+    np.add.at(depth, words.start[first], 1)
+    np.add.at(depth, words.end[last], -1)
+    return np.cumsum(depth[:-1]) == 0
+
+
 def _sketch(docs: DataFrame, window: int) -> DataFrame:
     """Hash of each text's words, their number, and the half-length runs to compare."""
 
@@ -121,10 +134,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, carry: tuple[str, ...]
     """Remove every word in a run of ``window`` words that also begins in a document of smaller ``doc_id``.
 
     Runs are judged on the input, not on what is left. Returns ``doc_id``, the
-    columns in ``carry``, ``text`` (the kept words joined by one space; empty for
-    null), ``n_words`` and ``n_removed``, one row per input row. Documents of
-    equal ``doc_id`` remove nothing from each other; one without an id comes
-    after all others.
+    columns in ``carry``, ``text``, ``n_words`` and ``n_removed``, one row per
+    input row. Each run of removed words is cut out of the text from its first to
+    its last character; all else, line breaks and indentation too, stays as it is.
+    Documents of equal ``doc_id`` remove nothing from each other; one without an
+    id comes after all others.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("content"), place.alias("place"), "text")
@@ -142,12 +156,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, carry: tuple[str, ...]
                 depth = np.zeros(len(words.hashes) + 1, np.int64)
                 np.add.at(depth, hit, 1)
                 np.add.at(depth, hit + window, -1)
-                keep = np.cumsum(depth[:-1]) == 0
-                texts, removed = [], []
-                for text, copy, i, j in zip(batch.column(3)[a:b].to_pylist(), batch.column(1)[a:b].to_pylist(), words.offsets[:-1], words.offsets[1:]):
-                    kept = [] if copy else list(compress((text or "").encode().split(), keep[i:j]))
-                    texts.append(b" ".join(kept).decode())
-                    removed.append(j - i - len(kept))
+                copies = pc.fill_null(batch.column(1)[a:b], False).to_numpy(zero_copy_only=False)
+                gone = (np.cumsum(depth[:-1]) > 0) | copies[words.rows()]
+                removed = np.bincount(words.rows()[gone], minlength=b - a)
+                kept, row_at = _outside(words, gone), np.append(0, np.cumsum(pc.fill_null(pc.binary_length(batch.column(3)[a:b]), 0)))
+                texts = batch.column(3)[a:b].to_pylist()
+                for row in np.flatnonzero(removed):
+                    part = slice(row_at[row], row_at[row + 1])
+                    texts[row] = words.data[part][kept[part]].tobytes().decode()
                 columns = [batch.column(0)[a:b], pa.array(texts, pa.string()), pa.array(np.diff(words.offsets), pa.int64()), pa.array(removed, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["own", "text", "n_words", "n_removed"])
 
@@ -156,6 +172,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, carry: tuple[str, ...]
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All ``documents`` without passages of 50 words that an earlier one has, as a hash of the kept words."""
+    """All ``documents`` without passages of 50 words that an earlier one has, as a hash of the kept words joined by one space."""
     kept = remove_repeats(spark.read.parquet(f"{base_dir}/documents.parquet"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
