@@ -37,6 +37,10 @@ def test_toxicity_finds_held_out_documents(spark):
     found = toxicity.offending_sentences(docs, model).collect()
     assert found and np.mean([any(w in r.sentence for w in RUDE) for r in found]) > 0.95
     assert toxicity.without_toxic(docs, model).columns == docs.columns
+    clean = [" ".join(f"mild{LUCK.randrange(300)}" for _ in range(8)) for _ in range(10000)]
+    once, often = toxicity.text_scores(pa.array([clean[0], ". ".join(clean)]), model)
+    assert once == pytest.approx(often) and often < 0.1
+    assert toxicity.text_scores(pa.array([". ".join([*clean, f"you {RUDE[0]}"])]), model)[0] > toxicity.THRESHOLD
 
 
 def test_toxicity_without_labels(spark):

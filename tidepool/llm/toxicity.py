@@ -1,10 +1,12 @@
 """Toxic documents by multiple-instance learning.
 
 Only whole documents are labelled, but a few words in one sentence make a
-document toxic. Each sentence gets a probability from the words in it, and a
-document is toxic unless all its sentences are harmless (noisy-or). Fitting that
-to the document labels teaches the sentence scores, which then also say where
-the offending sentences are.
+document toxic. Each sentence with telling words gets a probability from them,
+and a document is toxic unless all its sentences are harmless (noisy-or).
+Sentences without telling words add nothing, however many there are; toxic
+documents that no word explains are met by one small chance per document.
+Fitting that to the document labels teaches the sentence scores, which then also
+say where the offending sentences are.
 """
 
 from __future__ import annotations
@@ -33,11 +35,12 @@ SENTENCE_ENDS = b".!?\n"
 
 
 class Model(NamedTuple):
-    """Weights of words by sorted hash, and the log-odds of a sentence without any of them."""
+    """Weights of words by sorted hash, the log-odds that they add to in a sentence, and those of a text that no word explains."""
 
     words: np.ndarray
     weights: np.ndarray
     bias: float
+    unexplained: float
 
 
 class Sentences(NamedTuple):
@@ -82,19 +85,25 @@ def _lookup(words: np.ndarray, sorted_words: np.ndarray) -> tuple[np.ndarray, np
     return known, at[known]
 
 
+def _excess(odds: np.ndarray, bias: float) -> np.ndarray:
+    """How much less likely sentences are harmless (as -log) than with words that tell nothing, which only leave ``bias``."""
+    return np.maximum(0, np.logaddexp(0, odds) - np.logaddexp(0, bias))
+
+
 def sentence_scores(found: Sentences, model: Model) -> np.ndarray:
-    """The probability of each sentence to be toxic."""
+    """The probability of each sentence to be toxic by its words; 0 without any that tell."""
     known, at = _lookup(found.words, model.words)
     # A word counts once in a sentence.
     pairs = np.unique(found.sentence[known] * len(model.words) + at) if len(known) else np.empty(0, np.int64)
     odds = model.bias + np.bincount(pairs // max(1, len(model.words)), model.weights[pairs % max(1, len(model.words))], len(found.rows))
-    return 1 / (1 + np.exp(-odds))
+    return -np.expm1(-_excess(odds, model.bias))
 
 
 def text_scores(texts: pa.Array, model: Model) -> np.ndarray:
-    """The probability of each text to be toxic: that not all its sentences are harmless."""
+    """The probability of each text to be toxic: by itself, or as not all its sentences are harmless."""
     found = read_sentences(texts)
-    return -np.expm1(np.bincount(found.rows, np.log1p(-np.minimum(sentence_scores(found, model), 1 - 1e-12)), len(texts)))
+    harmless = np.bincount(found.rows, np.log1p(-np.minimum(sentence_scores(found, model), 1 - 1e-12)), len(texts))
+    return -np.expm1(harmless - np.where(np.bincount(found.rows, minlength=len(texts)) > 0, np.logaddexp(0, model.unexplained), 0.0))
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -159,26 +168,25 @@ def fit(marked: pa.Table, words: np.ndarray, steps: int = 400, rate: float = 0.1
     span = np.int64(sentence.max() + 1 if len(sentence) else 1)
     live, sentence = np.unique(text_of * span + sentence, return_inverse=True)
     docs = live // span
-    quiet = marked["sentences"].to_numpy() - np.bincount(docs, minlength=len(toxic))
+    spoken = marked["sentences"].to_numpy() > 0
 
-    # Adam on the log-likelihood of the labels; log(1 - p) of a sentence is -log(1 + exp(odds)).
-    theta = np.append(np.zeros(len(words)), -6.0)
+    # Adam on the log-likelihood of the labels; log(1 - p) of a sentence is -_excess.
+    theta = np.append(np.zeros(len(words)), (-6.0, -6.0))
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     share = toxic.mean()
     weight = np.sqrt((1 - share) / share)  # toxic documents are few; half way to even classes
     for step in range(1, steps + 1):
-        odds = theta[-1] + np.bincount(sentence, theta[feature], len(live))
-        harmless = -np.bincount(docs, np.logaddexp(0, odds), len(toxic)) - quiet * np.logaddexp(0, theta[-1])
+        odds = theta[-2] + np.bincount(sentence, theta[feature], len(live))
+        harmless = -np.bincount(docs, _excess(odds, theta[-2]), len(toxic)) - spoken * np.logaddexp(0, theta[-1])
         p = -np.expm1(np.minimum(harmless, -1e-12))
         by_doc = np.where(toxic, weight * (1 - p) / p, -1.0) / len(toxic)
-        by_sentence = by_doc[docs] / (1 + np.exp(-odds))
-        slope = np.append(
-            np.bincount(feature, by_sentence[sentence], len(words)), by_sentence.sum() + (by_doc * quiet).sum() / (1 + np.exp(-theta[-1]))
-        )
-        slope[:-1] -= shrink * theta[:-1] / np.sqrt(len(words) + 1)
+        telling = np.where(odds >= theta[-2], by_doc[docs], 0.0)
+        by_sentence = telling / (1 + np.exp(-odds))
+        slope = np.append(np.bincount(feature, by_sentence[sentence], len(words)), ((by_sentence - telling / (1 + np.exp(-theta[-2]))).sum(), by_doc[spoken].sum() / (1 + np.exp(-theta[-1]))))
+        slope[:-2] -= shrink * theta[:-2] / np.sqrt(len(words) + 1)
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         theta = theta + rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return Model(words, theta[:-1], float(theta[-1]))
+    return Model(words, theta[:-2], float(theta[-2]), float(theta[-1]))
 
 
 def is_held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
@@ -201,7 +209,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     found = texts.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     if found["toxic"] in (0, found["n"]):
         share = (found["toxic"] + 1) / (found["n"] + 2)
-        return Model(np.empty(0, np.uint64), np.empty(0), float(np.log(share / (1 - share))) if found["n"] else -10.0)
+        return Model(np.empty(0, np.uint64), np.empty(0), 0.0, float(np.log(share / (1 - share))) if found["n"] else -10.0)
     words = _typical_words(saved(_word_counts(texts), "word-labels"), found["toxic"] / found["n"])
     return fit(_marks(texts, words).toArrow().sort_by("id"), words)
 
