@@ -54,6 +54,21 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+@pytest.mark.parametrize(
+    ("body", "text"),
+    [
+        ('<article class="post category-social"><p>One</article>', "One"),
+        ('<div class="layout no-sidebar"><p>One</div><div class="sidebar">Two</div>', "One"),
+        ('<article><h2 id="related-work">Related</h2><h3 class="comment">Notes</h3><p>One</article>', "Related Notes One"),
+        ('<article class="related">One</article>', "One"),
+        ('<div class="widget"><article>One</article><div class="comments"><article>First!</article></div></div>', "One"),
+        ('<article>One<div class="Share_Buttons">Send</div></article><ul class="related-posts"><li><article>Two</article></ul>', "One"),
+    ],
+)
+def test_names_hide_only_what_they_mark(body, text):
+    assert " ".join(t for t, _ in pages.read_page(f"<body>{body}</body>")[1]) == text
+
+
 def test_repeated_elements_of_a_site_are_removed(spark):
     page = "<body><div><p>Welcome to our site</p></div><div><p>Story {i} of many</p><p>Shared words</p></div></body>"
     rows = [(i, f"http://{'big' if i < 8 else 'small'}.example/{i}", page.format(i=i)) for i in range(10)]

@@ -9,7 +9,6 @@ which also serves hosts with few pages.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,11 +25,14 @@ MANY_PAGES = 5
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head title script style noscript template iframe svg form button select textarea object canvas dialog".split())
 ASIDE = frozenset("nav aside footer menu".split())
-#: Words in an element's class, id or role that mark menus, adverts, notices, comments and the like.
+#: Whole names in an element's class, id or role that mark menus, adverts, notices, comments and the like.
 ROLES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus footer "
     "masthead menu nav navbar navigation newsletter notice popup promo promoted related reply replies search share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle comment-list comment-respond comments-area cookie-banner cookie-consent cookie-notice "
+    "disqus-thread main-menu main-nav main-navigation nav-menu navbar-nav newsletter-signup page-footer post-comments related-articles related-posts "
+    "search-form share-buttons sidebar-left sidebar-right site-footer site-header site-nav site-navigation social-links social-share widget-area".split()
 )
 #: Elements that run on within a block of text, elements that hold other blocks, and those that hold the article.
 INLINE = frozenset(
@@ -38,6 +40,9 @@ INLINE = frozenset(
 )
 CONTAINERS = frozenset("div section ul ol dl table tbody nav aside header footer details figure center menu form".split())
 MAIN = frozenset(("article", "main"))
+MAIN_NAMES = frozenset(("main", "main-content"))
+#: Elements that no name hides.
+PLAIN = MAIN | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 #: Elements nested deeper stay empty, and their text goes to the one around them.
 DEPTH = 250
 #: What the start of an element closes if it is still open.
@@ -45,12 +50,12 @@ CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
 
 
 class Element:
-    """An open or closed element: its tag, whether its role hides it, and its content so far."""
+    """An open or closed element: its tag, whether its role hides it (``named``: only by a name), and its content so far."""
 
-    __slots__ = ("content", "hidden", "main", "tag")
+    __slots__ = ("content", "hidden", "main", "named", "tag")
 
-    def __init__(self, tag: str, hidden: bool = False, main: bool = False):
-        self.tag, self.hidden, self.main = tag, hidden, main
+    def __init__(self, tag: str, hidden: bool = False, main: bool = False, named: bool = False):
+        self.tag, self.hidden, self.main, self.named = tag, hidden or named, main, named
         self.content: list[Element | str] = []
 
     def digest(self) -> int:
@@ -68,8 +73,14 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        #: For each marked article, the elements around it that a name hides.
+        self.around: list[list[Element]] = []
         self.feed(html)
         self.close()
+        # The article is what lies in the fewest of them (comments and teasers are marked up as articles too).
+        fewest = min(map(len, self.around), default=0)
+        for element in (e for elements in self.around if len(elements) == fewest for e in elements):
+            element.hidden = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -82,11 +93,14 @@ class Page(HTMLParser):
                 break
             if self.open[at].tag in CONTAINERS or self.open[at].tag in MAIN:
                 break
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
+        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("_", "-").split()}
         concealed = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         in_main = any(e.main for e in self.open)
-        hidden = tag in HIDDEN or tag in ASIDE or concealed or (tag == "header" and not in_main) or (tag not in ("html", "body") and not ROLES.isdisjoint(names))
-        element = Element(tag, hidden, tag in MAIN or "main" in names)
+        hidden = tag in HIDDEN or tag in ASIDE or concealed or (tag == "header" and not in_main)
+        main = tag in MAIN or not MAIN_NAMES.isdisjoint(names)
+        element = Element(tag, hidden, main, not (hidden or main or tag in PLAIN or ROLES.isdisjoint(names)))
+        if main and not hidden and all(e.named or not e.hidden for e in self.open):
+            self.around.append([e for e in self.open if e.named])
         self.open[-1].content.append(element)
         if len(self.open) < DEPTH:
             self.open.append(element)
