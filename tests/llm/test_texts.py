@@ -77,6 +77,16 @@ def test_repeated_elements_of_a_site_are_removed(spark):
     assert got[9] == "Welcome to our site Story 9 of many Shared words"
 
 
+def test_elements_shared_by_few_articles_stay(spark):
+    tips = "<ul><li>Shared tip</ul>"
+    plain = [f"<div>Menu</div><p>Story {i}</p>{tips if i < 6 else ''}" for i in range(40)]
+    marked = [f"<div>Menu</div><article><p>Story {i}</p>{tips}<div class=ad>Buy</div></article>" for i in range(8)]
+    rows = [(i, f"http://plain.example/{i}", h) for i, h in enumerate(plain)] + [(100 + i, f"http://marked.example/{i}", h) for i, h in enumerate(marked)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Story 3 Shared tip" and got[30] == "Story 30"
+    assert got[103] == "Story 3 Shared tip"
+
+
 def test_neighbours_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CANDIDATES", 16)
     monkeypatch.setattr(neighbours, "QUERIES", 3)

@@ -2,8 +2,8 @@
 
 The parts of a page that its site repeats - menus, notices, footers - are found
 by hashing every element with all that is in it and counting, per host, on how
-many different pages each hash occurs. Elements found on many of them are
-deleted. Elements that name their role (``nav``, class ``ad``) go in any case,
+many different pages each hash occurs. Elements found on a good share of them are
+deleted, unless they are inside a marked article. Elements that name their role (``nav``, class ``ad``) go in any case,
 which also serves hosts with few pages.
 """
 
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.store import saved
 
-#: An element is part of the template if so many pages of its host with different main texts have it.
+#: An element is part of the template if so many pages of its host with different main texts have it, and such a share of all those.
 MANY_PAGES = 5
+TEMPLATE_SHARE = 0.2
 #: Elements without closing tags, elements that never hold main text, and parts of a page by role.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head title script style noscript template iframe svg form button select textarea object canvas dialog".split())
@@ -119,7 +120,7 @@ class Page(HTMLParser):
 
 
 def read_page(html: str) -> tuple[list[int], list[tuple[str, list[int]]]]:
-    """The container elements of a page by hash, and its blocks of text with the containers each lies in."""
+    """The container elements of a page outside its marked article by hash, and its blocks of text with those that each lies in."""
     root = Page(html).root
     hashes: list[int] = []
     blocks: list[tuple[str, list[int]]] = []
@@ -133,29 +134,30 @@ def read_page(html: str) -> tuple[list[int], list[tuple[str, list[int]]]]:
     def has_main(element: Element) -> bool:
         return any(not isinstance(x, str) and not x.hidden and (x.main or has_main(x)) for x in element.content)
 
-    def walk(element: Element, inside: list[int], shown: bool) -> None:
+    def walk(element: Element, inside: list[int], article: bool) -> None:
         for x in element.content:
             if isinstance(x, str):
-                if shown:
+                if article or unmarked:
                     text.append(x)
             elif x.tag in INLINE and not x.hidden:
-                walk(x, inside, shown)
+                walk(x, inside, article)
             else:
                 end_block(inside)
                 within = inside
-                if x.tag in CONTAINERS:
+                if x.tag in CONTAINERS and not (article or x.main):
                     within = [*inside, len(hashes)]
                     hashes.append(x.digest())
                 if not x.hidden:
-                    walk(x, within, shown or x.main)
+                    walk(x, within, article or x.main)
                     end_block(within)
 
-    walk(root, [], not has_main(root))
+    unmarked = not has_main(root)
+    walk(root, [], False)
     end_block([])
     return hashes, blocks
 
 
-def main_text(pages: DataFrame, many: int = MANY_PAGES) -> DataFrame:
+def main_text(pages: DataFrame, many: int = MANY_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
     """The article of every page as plain text.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; one row comes back for each,
@@ -187,10 +189,9 @@ def main_text(pages: DataFrame, many: int = MANY_PAGES) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     found = read.select("row", host.alias("host"), "main", F.explode(F.array_distinct("elements")).alias("element"))
     # Copies of one article are one page here, so a repeated article is no template.
-    template = (
-        found.select("host", "element", "main").distinct().groupBy("host", "element").count().where(F.col("count") >= many).select("host", "element")
-    )
-    template = saved(template, "page-templates")
+    often = found.select("host", "element", "main").distinct().groupBy("host", "element").count().where(F.col("count") >= many)
+    hosts = read.select(host.alias("host"), "main").distinct().groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= many)
+    template = saved(often.join(hosts, "host").where(F.col("count") >= share * F.col("pages")).select("host", "element"), "page-templates")
     deleted = found.join(template, ["host", "element"]).groupBy("row").agg(F.collect_list("element").alias("deleted"))
     kept = F.filter(
         "blocks", lambda b: ~F.exists(b["inside"], lambda i: F.array_contains(F.coalesce("deleted", F.array().cast("array<long>")), F.get("elements", i)))
