@@ -122,3 +122,13 @@ def test_licenses(spark):
         None: (None, False),
         "a/n.py": ("MIT", True),
     }
+
+
+def test_complete_license_texts(spark):
+    known = dict(licenses.license_texts())
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0"]
+    # The holder is made up for the test.
+    rows = [(f"{n}/LICENSE", f"Copyright (c) 2020 Some Holder <holder@mail.example>\n\n{known[n]}".replace("\n", "\r\n")) for n in names]
+    rows += [(f"{n}/src/a.c", "int a;") for n in names]
+    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {p: p.split("/")[0] for p, _ in rows}
