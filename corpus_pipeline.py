@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``doc_id`` and token ``ids`` of every document, by the ranks in the folder that ``TOKENIZER_DIR`` names."""
-    return bpe.encode(docs, bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)))
+    """Token ``ids`` of every document and the hash of the text they decode to, by the ranks in the folder that ``TOKENIZER_DIR`` names."""
+    return bpe.round_trip(docs, bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)))
 
 
 STAGES = [

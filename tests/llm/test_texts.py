@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -11,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidepool.llm import bpe, licenses, neighbours, pages
 
 
@@ -33,6 +35,14 @@ def test_tokens_match_the_reference_encoder(spark, ranks):
     assert {r.doc_id: r.n_tokens for r in bpe.digests(docs, ranks).collect()} == {i: len(x) for i, x in got.items()}
 
 
+def test_encoded_documents_decode_to_their_text(spark, ranks):
+    texts = ["  one\n\n\ttwo é\U0001f642", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert {i: r.decoded_sha256 for i, r in got.items()} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
+    assert {i: r.ids for i, r in got.items()} == {r.doc_id: r.ids for r in bpe.encode(docs, ranks).collect()}
+
+
 def test_states_can_be_made_again(ranks, monkeypatch):
     monkeypatch.setattr(bpe, "MAX_STATES", 20)
     monkeypatch.setattr(bpe, "MAX_PIECES", 3)

@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -229,6 +230,26 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(run, "doc_id long, text string")
 
 
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``doc_id`` and ``ids`` as by :func:`encode`, and ``decoded_sha256``, the hash of the text that the ids decode to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(ranks, pattern)
+        for batch in batches:
+            ids, hashes = [], []
+            for text in batch.column(1):
+                with uncollected():
+                    found = codec.encode(text.as_py() or "")
+                    ids.append(np.array(found.split(), np.int32))
+                back = hashlib.sha256()
+                for chunk in codec.decode(found):
+                    back.update(chunk.encode())
+                hashes.append(back.hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(hashes, pa.string())], ["doc_id", "ids", "decoded_sha256"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, decoded_sha256 string")
+
+
 def digests(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode every ``text`` of ``docs``, decode the ids, and return hashes of both.
 
