@@ -14,8 +14,9 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.store import saved
@@ -23,18 +24,53 @@ from tidepool.llm.wordhash import split_words, text_slices
 
 #: A: short text, B: few different words, C: many capitals, D: symbols, E: copy of an earlier document.
 FILTERS = "ABCDE"
-MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT, SYMBOLS = 100, 80, 10, "[#$%&*|]"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Megabytes of text in a block of the matrix, and parts of the dictionary, each of which numbers its own terms.
-BLOCK_MB, DICTIONARY_PARTS = 16, 1 << 16
+MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT, SYMBOLS = 100, 80, 10, b"#$%&*|"
+#: Megabytes of text in a block of the matrix, and documents for each part of the dictionary, which bounds its words.
+BLOCK_MB, DOCUMENTS_PER_PART = 8, 2000
 FACTS = "doc_id long, part string, content binary, capitals boolean, symbols boolean"
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
-    """Per document its terms and their counts, by the codes of its block; and per block one row for each code and word."""
+def _block(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The encoded words of some texts, where those of each text start, and which texts have many capitals and symbols."""
+    texts = texts.cast(pa.large_string())
+    row_at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[row_at[0] : row_at[-1]]
+    row_at = row_at - row_at[0]
+    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    opening = row_at[:-1][row_at[:-1] < row_at[1:]]
+    first[opening] = inside[opening]
+    letters, start = data[inside], np.flatnonzero(first)
+    words = np.append(np.flatnonzero(first[inside]), len(letters)).astype(np.int64)
+    encoded = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(words), pa.py_buffer(letters)).dictionary_encode()
+
+    def per_text(found: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(found), row_at))
+
+    capitals = 100 * per_text((data >= 65) & (data <= 90)) > MAX_CAPITAL_PERCENT * (np.diff(row_at) - per_text((data & 0xC0) == 0x80))
+    return encoded, np.searchsorted(start, row_at), capitals, per_text(np.isin(data, np.frombuffer(SYMBOLS, np.uint8))) > 0
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """The 32-bit ``values`` from each start to the next, as bytes."""
+    return pa.BinaryArray.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer((4 * starts).astype(np.int32)), pa.py_buffer(values.astype(np.int32))])
+
+
+def _unpacked(packed: pa.BinaryArray) -> np.ndarray:
+    """All values of some packed rows."""
+    at = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
+    return np.frombuffer(packed.buffers()[2] or b"", np.uint8)[at[0] : at[-1]].view(np.int32)
+
+
+def _blocks(docs: DataFrame, parts: int) -> DataFrame:
+    """Per document its terms and their counts, by the codes of its block; and per block and part of the dictionary its words.
+
+    The words of a row, parted by line feeds, have the codes from ``code`` on.
+    """
     schema = pa.schema(
         [("doc_id", pa.int64()), ("part", pa.string()), ("content", pa.binary()), ("capitals", pa.bool_()), ("symbols", pa.bool_())]
-        + [("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())), ("block", pa.int64()), ("code", pa.int32()), ("word", pa.string())]
+        + [("terms", pa.binary()), ("counts", pa.binary()), ("block", pa.int64()), ("words_part", pa.int32()), ("code", pa.int32()), ("words", pa.string())]
     )
 
     def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -44,61 +80,72 @@ def _blocks(docs: DataFrame) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for a, b in text_slices(batch.column("text"), BLOCK_MB):
-                found = split_words(batch.column("text")[a:b])
-                letters = found.data[~((found.data == 32) | ((found.data >= 9) & (found.data <= 13)))]
-                ends = np.concatenate(([0], np.cumsum(found.end - found.start))).astype(np.int64)
-                words = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(letters)).dictionary_encode()
-                width = max(1, len(words.dictionary))
-                cells, counts = np.unique(found.rows() * width + words.indices.to_numpy(), return_counts=True)
-                starts = pa.array(np.searchsorted(cells, np.arange(b - a + 1) * width), pa.int32())
-                facts = {name: batch.column(name)[a:b] for name in ("doc_id", "part", "content", "capitals", "symbols")}
+                words, at, capitals, symbols = _block(batch.column("text")[a:b])
+                known = words.dictionary.cast(pa.string())
+                hashes = split_words(pc.binary_join(pa.ListArray.from_arrays([0, len(known)], known), "\n")).hashes
+                part = (hashes % np.uint64(parts)).astype(int)
+                order = np.argsort(part, kind="stable")
+                code = np.empty(len(known), int)
+                code[order] = np.arange(len(known))
+                width = max(1, len(known))
+                cells = np.repeat(np.arange(b - a) * width, np.diff(at)) + code[words.indices.to_numpy()]
+                cells, counts = np.unique(cells, return_counts=True)
+                starts = np.searchsorted(cells, np.arange(b - a + 1) * width)
                 yield rows(
-                    b - a, **facts, block=pa.array(np.full(b - a, block)),
-                    terms=pa.ListArray.from_arrays(starts, pa.array(cells % width, pa.int32())),
-                    counts=pa.ListArray.from_arrays(starts, pa.array(counts, pa.int32())),
+                    b - a, **{name: batch.column(name)[a:b] for name in ("doc_id", "part", "content")}, block=pa.array(np.full(b - a, block)),
+                    capitals=pa.array(capitals), symbols=pa.array(symbols), terms=_packed(cells % width, starts), counts=_packed(counts, starts),
                 )
-                n = len(words.dictionary)
-                yield rows(n, block=pa.array(np.full(n, block)), code=pa.array(np.arange(n)), word=words.dictionary)
+                used, first = np.unique(part[order], return_index=True)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(known)), pa.int32()), known.take(pa.array(order)))
+                yield rows(len(used), block=pa.array(np.full(len(used), block)), words_part=pa.array(used), code=pa.array(first), words=pc.binary_join(lists, "\n"))
                 block += 1
 
-    return docs.mapInArrow(run, f"{FACTS}, terms array<int>, counts array<int>, block long, code int, word string")
+    return docs.mapInArrow(run, f"{FACTS}, terms binary, counts binary, block long, words_part int, code int, words string")
+
+
+def _number(table: pa.Table) -> pa.Table:
+    """Numbers for the words of one part of the dictionary, the same in every block."""
+    lists = pc.split_pattern(table.column("words").combine_chunks(), "\n")
+    numbers = lists.flatten().dictionary_encode().indices.to_numpy()
+    starts = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+    return pa.table({"block": table.column("block"), "words_part": table.column("words_part"), "code": table.column("code"), "numbers": _packed(numbers, starts)})
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` with, instead of ``text``, its number of words ``n_words`` and of different words ``n_terms``.
+    """Per row its columns but ``text``, whether that has many ``capitals`` and any ``symbols``, and its ``n_words`` and different words ``n_terms``.
 
-    ``docs`` has the columns of :data:`FACTS` and ``text`` (null: no words).
+    ``docs`` has the columns ``doc_id``, ``part``, ``content`` and ``text``, which is not null.
     """
-    blocks = saved(_blocks(docs), "term-blocks")
-    dictionary_part = F.pmod(F.xxhash64("word"), F.lit(DICTIONARY_PARTS))
-    number = F.dense_rank().over(Window.partitionBy(dictionary_part).orderBy("word"))
-    terms = blocks.where("word is not null").select("block", "code", (dictionary_part * (1 << 44) + number).alias("term"))
-    texts = blocks.where("word is null").drop("code", "word")
+    blocks = saved(_blocks(docs, docs.count() // DOCUMENTS_PER_PART + 1), "term-blocks")
+    words = blocks.where("words is not null").select("block", "words_part", "code", "words")
+    terms = words.groupBy("words_part").applyInArrow(_number, "block long, words_part int, code int, numbers binary")
+    texts = blocks.where("words is null").drop("words_part", "code", "words")
     facts = [f.name for f in texts.schema if f.name not in ("terms", "counts", "block")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, of_block = np.empty(0, np.int64), None
+        of_block, ids = None, []
         for batch in batches:
-            block, is_text = batch.column("block").to_numpy(), batch.column("term").is_null().to_numpy(zero_copy_only=False)
+            block, is_text = batch.column("block").to_numpy(), batch.column("code").is_null().to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero((np.diff(block) != 0) | np.diff(is_text)) + 1
             for a, b in zip([0, *cuts], [*cuts, len(batch)]):
-                part = batch.slice(a, b - a)
+                rows = batch.slice(a, b - a)
                 if block[a] != of_block:
-                    ids, of_block = np.empty(0, np.int64), block[a]
+                    of_block, ids = block[a], []
                 if not is_text[a]:
-                    codes = part.column("code").to_numpy()
-                    ids = np.concatenate((ids, np.zeros(max(0, codes.max() + 1 - len(ids)), np.int64))) if codes.max() >= len(ids) else ids
-                    ids[codes] = part.column("term").to_numpy()
+                    # Sorted by their first code, the numbers of all parts make one list by code.
+                    sizes = pc.binary_length(rows.column("numbers")).to_numpy() // 4
+                    ids.append(np.repeat(rows.column("words_part").to_numpy().astype(np.int64) << 32, sizes) + _unpacked(rows.column("numbers")))
                     continue
+                ids = [np.concatenate(ids)] if ids else [np.empty(0, np.int64)]
                 # The block in compressed rows: where each row starts, its terms and their counts.
-                starts = np.concatenate(([0], np.cumsum(part.column("terms").value_lengths().to_numpy())))
-                columns, values = ids[part.column("terms").flatten().to_numpy()], part.column("counts").flatten().to_numpy()
+                starts = np.concatenate(([0], np.cumsum(pc.binary_length(rows.column("terms")).to_numpy() // 4)))
+                columns, values = ids[0][_unpacked(rows.column("terms"))], _unpacked(rows.column("counts"))
                 sums = np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[starts])
-                nonzero = np.diff(np.concatenate(([0], np.cumsum(columns > 0)))[starts])
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in facts), pa.array(sums), pa.array(nonzero)], [*facts, "n_words", "n_terms"])
+                nonzero = np.diff(np.searchsorted(np.flatnonzero((columns >= 0) & (values > 0)), starts))
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in facts), pa.array(sums), pa.array(nonzero)], [*facts, "n_words", "n_terms"])
 
     # A block's terms come before its texts.
-    rows = texts.unionByName(terms, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("term").isNull(), "code")
+    rows = texts.unionByName(terms, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("code").isNull(), "code")
     return rows.mapInArrow(run, f"{FACTS}, n_words long, n_terms long")
 
 
@@ -108,12 +155,8 @@ def failures(docs: DataFrame) -> DataFrame:
     ``part`` is the language (null: empty). A null text counts as an empty one. Of texts that
     are the same, those of the smallest ``doc_id`` pass filter E, and so do rows without a ``doc_id``.
     """
-    text = F.coalesce("text", F.lit(""))
-    length, others = F.length("text"), F.length(F.translate("text", CAPITALS, ""))
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("part"), text.alias("text")).select(
-        "doc_id", "part", F.unhex(F.sha2("text", 256)).alias("content"),
-        (100 * (length - others) > MAX_CAPITAL_PERCENT * length).alias("capitals"), F.col("text").rlike(SYMBOLS).alias("symbols"), "text",
-    )
+    text, part = F.coalesce("text", F.lit("")), F.coalesce("lang", F.lit(""))
+    rows = docs.select(F.col("doc_id").cast("long"), part.alias("part"), F.unhex(F.sha2(text, 256)).alias("content"), text.alias("text"))
     counted = saved(term_counts(rows), "term-counts")
     first = counted.groupBy("content").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     tests = {
