@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidepool.llm import minhash
 
@@ -54,8 +55,8 @@ def test_chains_of_similar_texts_and_odd_rows(spark):
 
 
 def test_groups_of_a_bucket_meet_in_blocks(spark, monkeypatch):
-    """All sets in one bucket and a first one that is like no other: only the comparison in blocks finds the links."""
-    monkeypatch.setattr(minhash, "BLOCK", 3)
+    """Without links to the first document of a bucket, the comparison in blocks alone joins the groups."""
+    monkeypatch.setattr(minhash, "BLOCK", 100)
     luck = random.Random(6)
     rows = []
     for family in range(8):
@@ -63,12 +64,12 @@ def test_groups_of_a_bucket_meet_in_blocks(spark, monkeypatch):
         for i in range(5):
             rows.append((len(rows), " ".join(words[:45] + [f"{family}y{i}z{j}" for j in range(luck.randrange(3))])))
     docs = spark.createDataFrame([(i, text, bytes([i])) for i, text in rows], "doc_id long, text string, content binary")
-    described = minhash._describe(docs, 2).cache()
-    members = described.selectExpr("1L as key", "row as node", "row as label")
-    found = {tuple(r) for r in minhash._across(members, described, 80).collect()}
+    described = minhash.saved(minhash._describe(docs, 2), "described")
+    members = described.select(F.explode("bands").alias("key"), F.col("row").alias("node"), F.col("row").alias("label"))
+    found = {tuple(r) for r in minhash._across(docs, described, members, 2, 80).collect()}
     sets = {r["row"]: shingles(rows[r["doc_id"]][1], 2) for r in described.collect()}
-    similar = {(a, b) for a in sets for b in sets if a > b and sets[a] != sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
-    assert similar and similar <= found
+    similar = {(a, b) for a in sets for b in sets if a != b and sets[a] != sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert similar and {frozenset(x) for x in similar} == {frozenset(x) for x in found if sets[x[0]] != sets[x[1]]}
 
 
 def test_minima_match_as_often_as_sets_agree():

@@ -6,8 +6,9 @@ by batch; a pair is dropped as soon as the matches seen so far leave less than a
 chance that it is similar enough. What is left is confirmed on the full sets.
 
 Within a band's bucket every document meets the first one. Only where this leaves a
-bucket in several groups do the documents outside its largest group meet all others,
-in blocks.
+bucket in several groups do the documents outside its largest group meet all others;
+this happens in blocks, each within one task, which hands on no more than one link
+between a document and another group.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ BANDS, BAND_ROWS = 48, 6
 HASHES = BANDS * BAND_ROWS
 #: Minima compared at a time, and the chance at which a similar pair may be dropped by it.
 BATCH, MISS = 48, 1e-6
-#: Documents of a bucket that others are compared with in one task.
-BLOCK = 256
+#: Shingles of the documents that the others of a bucket are compared with in one task.
+BLOCK = 1 << 20
 
 _random = np.random.default_rng(20)
 FLIPS = _random.integers(0, 1 << 32, HASHES, np.uint32)
@@ -128,50 +129,67 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "node").join(other, "pivot").select(*pairs.columns, (100 * common >= percent * union).alias("similar"))
 
 
-def _sets(docs: DataFrame, described: DataFrame, rows: DataFrame, n: int) -> DataFrame:
-    """The full sets of some ``rows``, read from their texts."""
+def _sets(docs: DataFrame, described: DataFrame, rows: DataFrame, n: int, halves: bool = False) -> DataFrame:
+    """The full sets of some ``rows``, read from their texts; with ``halves`` as bytes, 32 bits of each shingle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch.column(1)):
-                sets = [s.view(np.int64) for s in shingle_sets(batch.column(1)[a:b], n)]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sets, pa.list_(pa.int64()))], ["row", "shingles"])
+                sets = shingle_sets(batch.column(1)[a:b], n)
+                sets = pa.array([(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]) if halves else pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], sets], ["row", "shingles"])
 
     wanted = saved(described.join(rows, "row", "leftsemi").select("row", "content"), "wanted-rows")
-    return docs.join(wanted, "content").select("row", "text").dropDuplicates(["row"]).mapInArrow(run, "row long, shingles array<long>")
+    texts = docs.join(wanted, "content").select("row", "text").dropDuplicates(["row"])
+    return texts.mapInArrow(run, f"row long, shingles {'binary' if halves else 'array<long>'}")
 
 
-def _across(members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs ``node``, ``pivot`` across the groups of a bucket; ``members`` has ``key``, ``node`` and ``label``."""
+def _links_across(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the groups of a bucket, from rows sorted by bucket, block and side; those of side 0 are held."""
     need = least_matches(percent)
-    groups = members.groupBy("key", "label").count().groupBy("key").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("groups"), F.sum("count").alias("total"), F.max("count").alias("most"))
-    split = groups.where("groups > 1 and total > 2").select("key", "main", F.ceil((F.col("total") - F.col("most")) / BLOCK).cast("int").alias("blocks"))
-    split = saved(members.join(split, "key"), "split-buckets").join(described.select(F.col("row").alias("node"), "signature"), "node")
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    few = split.where("label != main").select("key", block.alias("block"), F.lit(0).alias("side"), "node", "label", "signature")
-    all_ = split.select("key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("side"), "node", "label", "signature")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, held = None, []
-        for batch in batches:
-            place = np.stack([batch.column(i).to_numpy() for i in range(3)], axis=1)
-            cuts = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(batch)]):
-                if tuple(place[a, :2]) != of:
-                    of, held = tuple(place[a, :2]), []
-                node, label, signature = batch.column(3)[a:b].to_numpy(), batch.column(4)[a:b].to_numpy(), _signatures(batch.column(5)[a:b])
-                if place[a, 2] == 0:
-                    held.extend(zip(node, label, signature))
+    of, held = None, []
+    for batch in batches:
+        place = np.stack([batch.column(i).to_numpy() for i in range(3)], axis=1)
+        cuts = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(batch)]):
+            if tuple(place[a, :2]) != of:
+                of, held = tuple(place[a, :2]), []
+            node, label, signature, bands, shingles = (batch.column(i)[a:b] for i in range(3, 8))
+            node, label, signature, bands = node.to_numpy(), label.to_numpy(), _signatures(signature), bands.flatten().to_numpy().reshape(-1, BANDS)
+            sets = [np.frombuffer(s.as_buffer(), np.uint32) for s in shingles]
+            if place[a, 2] == 0:
+                held.extend(zip(node, label, signature, bands, sets))
+                continue
+            for its_node, its_label, its_signature, its_bands, its_set in held:
+                others = np.flatnonzero(label != its_label)
+                others = others[_compare(np.broadcast_to(its_signature, (len(others), HASHES)), signature[others], need)[0]]
+                # Two documents are compared in the first bucket that they share.
+                others = others[its_bands[(bands[others] == its_bands).argmax(axis=1)] == of[0]]
+                if not len(others):
                     continue
-                for one, its_label, its_signature in held:
-                    others = np.flatnonzero(label != its_label)
-                    left, matches = _compare(np.broadcast_to(its_signature, (len(others), HASHES)), signature[others], need)
-                    if len(left):
-                        found = node[others[left]]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(found, one)), pa.array(np.minimum(found, one)), pa.array(matches)], ["node", "pivot", "matches"])
-
+                sizes = np.array([len(sets[i]) for i in others])
+                inside = np.isin(np.concatenate([sets[i] for i in others]), its_set)
+                common = np.add.reduceat(inside, np.cumsum(sizes) - sizes, dtype=int)
+                others = others[100 * common >= percent * (sizes + len(its_set) - common)]
+                others = others[np.unique(label[others], return_index=True)[1]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(others), its_node)), pa.array(node[others])], ["node", "pivot"])
+
+
+def _across(docs: DataFrame, described: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links ``node``, ``pivot`` that join the groups of a bucket; ``members`` has ``key``, ``node`` and ``label``."""
+    sized = members.join(described.select(F.col("row").alias("node"), "size"), "node")
+    groups = sized.groupBy("key", "label").agg(F.count("*").alias("members"), F.sum("size").alias("size"))
+    groups = groups.groupBy("key").agg(F.max_by(F.struct("label", "size"), F.struct("members", "label")).alias("main"), F.count("*").alias("groups"), F.sum("members").alias("members"), F.sum("size").alias("size"))
+    split = groups.where("groups > 1 and members > 2").select("key", F.col("main.label").alias("main"), F.ceil((F.col("size") - F.col("main.size")) / BLOCK).cast("int").alias("blocks"))
+    split = saved(members.join(split, "key"), "split-buckets")
+    rows = split.select(F.col("node").alias("row")).distinct()
+    sets = _sets(docs, described, rows, n, halves=True)
+    facts = saved(described.select("row", "signature", "bands").join(sets, "row").withColumnRenamed("row", "node"), "split-sets")
+    met, columns = split.join(facts, "node"), ["node", "label", "signature", "bands", "shingles"]
+    few = met.where("label != main").select("key", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), F.lit(0).alias("side"), *columns)
+    all_ = met.select("key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("side"), *columns)
     rows = few.union(all_).repartition("key", "block").sortWithinPartitions("key", "block", "side")
-    return rows.mapInArrow(run, "node long, pivot long, matches long").select("node", "pivot").distinct()
+    return rows.mapInArrow(lambda batches: _links_across(batches, percent), "node long, pivot long").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -209,11 +227,11 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     grouped = saved(components(links), "near-groups")
 
     labelled = members.join(grouped, "node", "left").select("key", "node", F.coalesce("component", "node").alias("label"))
-    open_pairs = saved(_across(labelled, described, percent).join(likely, ["node", "pivot"], "left_anti"), "open-pairs")
-    if not open_pairs.isEmpty():
-        ends = open_pairs.select(F.col("node").alias("row")).union(open_pairs.select("pivot")).distinct()
-        more = _similar(open_pairs, saved(_sets(docs, described, ends, n), "more-sets"), percent).where("similar").select("node", "pivot")
-        grouped = saved(components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "near-groups")
+    found = saved(_across(docs, described, labelled, n, percent), "links-across")
+    if not found.isEmpty():
+        ends = found.select(F.col("node").alias("row")).union(found.select("pivot")).distinct()
+        found = _similar(found, saved(_sets(docs, described, ends, n), "linked-sets"), percent).where("similar").select("node", "pivot")
+        grouped = saved(components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)), "near-groups")
 
     sets_of = same.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = sets_of.groupBy("component").agg(F.min("least_id").alias("component_id"))
