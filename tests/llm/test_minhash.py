@@ -66,7 +66,8 @@ def test_groups_of_a_bucket_meet_in_blocks(spark, monkeypatch):
     docs = spark.createDataFrame([(i, text, bytes([i])) for i, text in rows], "doc_id long, text string, content binary")
     described = minhash.saved(minhash._describe(docs, 2), "described")
     members = described.select(F.explode("bands").alias("key"), F.col("row").alias("node"), F.col("row").alias("label"))
-    found = {tuple(r) for r in minhash._across(docs, described, members, 2, 80).collect()}
+    full = minhash.saved(minhash._sets(docs, described, described.select("row"), 2), "sets")
+    found = {tuple(r) for r in minhash._across(described, full, members, 80).collect()}
     sets = {r["row"]: shingles(rows[r["doc_id"]][1], 2) for r in described.collect()}
     similar = {(a, b) for a in sets for b in sets if a != b and sets[a] != sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
     assert similar and {frozenset(x) for x in similar} == {frozenset(x) for x in found if sets[x[0]] != sets[x[1]]}

@@ -129,19 +129,28 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "node").join(other, "pivot").select(*pairs.columns, (100 * common >= percent * union).alias("similar"))
 
 
-def _sets(docs: DataFrame, described: DataFrame, rows: DataFrame, n: int, halves: bool = False) -> DataFrame:
-    """The full sets of some ``rows``, read from their texts; with ``halves`` as bytes, 32 bits of each shingle."""
+def _sets(docs: DataFrame, described: DataFrame, rows: DataFrame, n: int) -> DataFrame:
+    """The full sets of some ``rows``, read from their texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch.column(1)):
-                sets = shingle_sets(batch.column(1)[a:b], n)
-                sets = pa.array([(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]) if halves else pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], sets], ["row", "shingles"])
+                sets = [s.view(np.int64) for s in shingle_sets(batch.column(1)[a:b], n)]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sets, pa.list_(pa.int64()))], ["row", "shingles"])
 
     wanted = saved(described.join(rows, "row", "leftsemi").select("row", "content"), "wanted-rows")
-    texts = docs.join(wanted, "content").select("row", "text").dropDuplicates(["row"])
-    return texts.mapInArrow(run, f"row long, shingles {'binary' if halves else 'array<long>'}")
+    return docs.join(wanted, "content").select("row", "text").dropDuplicates(["row"]).mapInArrow(run, "row long, shingles array<long>")
+
+
+def _halves(sets: DataFrame) -> DataFrame:
+    """``sets`` with 32 bits of each shingle, as bytes: enough to tell which pairs may be similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves = [(s.values.to_numpy() >> 32).astype(np.int32).tobytes() for s in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(halves, pa.binary())], ["row", "shingles"])
+
+    return sets.select("row", "shingles").mapInArrow(run, "row long, shingles binary")
 
 
 def _links_across(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -175,16 +184,16 @@ def _links_across(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(others), its_node)), pa.array(node[others])], ["node", "pivot"])
 
 
-def _across(docs: DataFrame, described: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links ``node``, ``pivot`` that join the groups of a bucket; ``members`` has ``key``, ``node`` and ``label``."""
+def _across(described: DataFrame, sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``node``, ``pivot`` that join the groups of a bucket, as far as half of each shingle tells; ``members`` has ``key``, ``node`` and ``label``."""
     sized = members.join(described.select(F.col("row").alias("node"), "size"), "node")
     groups = sized.groupBy("key", "label").agg(F.count("*").alias("members"), F.sum("size").alias("size"))
     groups = groups.groupBy("key").agg(F.max_by(F.struct("label", "size"), F.struct("members", "label")).alias("main"), F.count("*").alias("groups"), F.sum("members").alias("members"), F.sum("size").alias("size"))
     split = groups.where("groups > 1 and members > 2").select("key", F.col("main.label").alias("main"), F.ceil((F.col("size") - F.col("main.size")) / BLOCK).cast("int").alias("blocks"))
     split = saved(members.join(split, "key"), "split-buckets")
     rows = split.select(F.col("node").alias("row")).distinct()
-    sets = _sets(docs, described, rows, n, halves=True)
-    facts = saved(described.select("row", "signature", "bands").join(sets, "row").withColumnRenamed("row", "node"), "split-sets")
+    halves = _halves(sets.join(rows, "row", "leftsemi"))
+    facts = saved(described.select("row", "signature", "bands").join(halves, "row").withColumnRenamed("row", "node"), "split-sets")
     met, columns = split.join(facts, "node"), ["node", "label", "signature", "bands", "shingles"]
     few = met.where("label != main").select("key", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), F.lit(0).alias("side"), *columns)
     all_ = met.select("key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("side"), *columns)
@@ -212,8 +221,7 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     members = saved(bands.join(pivots, "key"), "band-members")
 
     likely = saved(_likely(members.where("node != pivot").select("node", "pivot").distinct(), described, percent), "likely-pairs")
-    ends = likely.select(F.col("node").alias("row")).union(likely.select("pivot")).distinct()
-    sets = saved(_sets(docs, described, ends, n), "candidate-sets")
+    sets = saved(_sets(docs, described, members.select(F.col("node").alias("row")).distinct(), n), "candidate-sets")
     # The most alike first; other pairs of a node only where it is not in the same star already.
     nearest = likely.groupBy("node").agg(F.max_by("pivot", F.struct("matches", "pivot")).alias("pivot"))
     nearest = saved(_similar(nearest, sets, percent), "nearest-pairs")
@@ -227,10 +235,9 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     grouped = saved(components(links), "near-groups")
 
     labelled = members.join(grouped, "node", "left").select("key", "node", F.coalesce("component", "node").alias("label"))
-    found = saved(_across(docs, described, labelled, n, percent), "links-across")
+    found = saved(_across(described, sets, labelled, percent), "links-across")
     if not found.isEmpty():
-        ends = found.select(F.col("node").alias("row")).union(found.select("pivot")).distinct()
-        found = _similar(found, saved(_sets(docs, described, ends, n), "linked-sets"), percent).where("similar").select("node", "pivot")
+        found = _similar(found, sets, percent).where("similar").select("node", "pivot")
         grouped = saved(components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)), "near-groups")
 
     sets_of = same.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
