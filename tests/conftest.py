@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["user_behavior", "ad_click_log", "login_log", "order_log", "receipt_log", "sensor_readings",
-          "sensor_log", "access_log", "app_marketing", "word_lines"]
+          "sensor_log", "access_log", "app_marketing", "word_lines", "sensor_feed"]
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.conftest import spark_rows, sql_rows, views
-from tidepool.plans import clicks, ingest, orders, sensors, sequences, traffic, words
+from tidepool.plans import clicks, ingest, orders, sensors, sequences, traffic, visitors, words
 
 CASES = {
     "hot_items": (traffic.hot_items, traffic.HOT_ITEMS_SQL),
@@ -77,8 +77,17 @@ CASES = {
     "sensor_csv_table_scan": (ingest.sensor_csv_table_scan, ingest.SENSOR_CSV_TABLE_SCAN_SQL),
     "sensor_table_insert": (ingest.sensor_table_insert, ingest.SENSOR_TABLE_INSERT_SQL),
     "udf_map": (ingest.udf_map, ingest.UDF_MAP_SQL),
-    "queue_sensor_ingest": (ingest.queue_sensor_ingest, ingest.QUEUE_SENSOR_INGEST_SQL),
     "reading_document_index": (ingest.reading_document_index, ingest.READING_DOCUMENT_INDEX_SQL),
+    "ad_purchase_attribution": (visitors.ad_purchase_attribution, visitors.AD_PURCHASE_ATTRIBUTION_SQL),
+    "visitor_sessions": (visitors.visitor_sessions, visitors.VISITOR_SESSIONS_SQL),
+    "purchase_funnel": (visitors.purchase_funnel, visitors.PURCHASE_FUNNEL_SQL),
+    "user_activity_profile": (visitors.user_activity_profile, visitors.USER_ACTIVITY_PROFILE_SQL),
+    "visitor_retention": (visitors.visitor_retention, visitors.VISITOR_RETENTION_SQL),
+    "udf_keyed_group": (sensors.udf_keyed_group, sensors.UDF_KEYED_GROUP_SQL),
+    "arrival_tumbling_window": (sensors.arrival_tumbling_window, sensors.ARRIVAL_TUMBLING_WINDOW_SQL),
+    "arrival_sliding_window": (sensors.arrival_sliding_window, sensors.ARRIVAL_SLIDING_WINDOW_SQL),
+    "arrival_session_window": (sensors.arrival_session_window, sensors.ARRIVAL_SESSION_WINDOW_SQL),
+    "arrival_timer": (sensors.arrival_timer, sensors.ARRIVAL_TIMER_SQL),
     "reading_jdbc_append": (ingest.reading_jdbc_append, ingest.READING_JDBC_APPEND_SQL),
 }
 

@@ -129,13 +129,3 @@ def test_sinks_with_fake_clients(spark):
     assert sorted(tuple(r) for r in docs.collect()) == [("1", "WaterSensor(sensor_1,5,10.0)"),
                                                           ("2", "WaterSensor(s,6,null)")]
     sinks.index_documents(docs, FakeIndex, "sensors")
-
-
-def test_jdbc_append_round_trip(spark):
-    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    rows = spark.createDataFrame([("sensor_1", 1, 1.5), ("sensor_1", 1, 1.5), ("s", 2, None)], "id string, ts bigint, vc double")
-    sinks.jdbc_append(rows, url, "sensor", props)
-    sinks.jdbc_append(rows.limit(1), url, "sensor", props)
-    back = sorted(tuple(r) for r in spark.read.jdbc(url, "sensor", properties=props).collect())
-    assert len(back) == 4 and ("s", 2, None) in back

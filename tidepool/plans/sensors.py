@@ -269,3 +269,56 @@ def udf_keyed_process(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 UDF_KEYED_PROCESS_SQL = "SELECT id AS key, seq, id, vc FROM sensor_readings"
+
+
+def udf_keyed_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A user's function called once per sensor over all its readings: how many, and the longest rise."""
+    return udfs.keyed_group(read_table(spark, base_dir, "sensor_readings"), "id", "seq", udfs.longest_rise, "id string, readings bigint, longest_rise bigint")
+
+
+UDF_KEYED_GROUP_SQL = """
+WITH r AS (SELECT id, vc, row_number() OVER (PARTITION BY id ORDER BY seq) AS n FROM sensor_readings),
+s AS (SELECT id, n, CASE WHEN vc > lag(vc) OVER (PARTITION BY id ORDER BY n) THEN 0 ELSE 1 END AS starts FROM r WHERE vc IS NOT NULL),
+g AS (SELECT id, sum(starts) OVER (PARTITION BY id ORDER BY n ROWS UNBOUNDED PRECEDING) AS run FROM s),
+l AS (SELECT id, max(size) AS longest FROM (SELECT id, run, count(*) AS size FROM g GROUP BY ALL) GROUP BY id)
+SELECT r.id, count(*) AS readings, coalesce(any_value(longest), 0) AS longest_rise FROM r LEFT JOIN l USING (id) GROUP BY r.id
+"""
+
+
+def arrival_tumbling_window(spark: SparkSession, base_dir: str, size_ms: int = 5000) -> DataFrame:
+    """Readings per sensor in 5-second windows of the clock at their arrival, in epoch milliseconds."""
+    return windows.tumbling_counts(read_table(spark, base_dir, "sensor_feed"), ["id"], "arrival_ms", size_ms)
+
+
+def arrival_sliding_window(spark: SparkSession, base_dir: str, size_ms: int = 5000, slide_ms: int = 1000) -> DataFrame:
+    """Readings per sensor in 5-second windows of arrival that start every second."""
+    return windows.sliding_counts(read_table(spark, base_dir, "sensor_feed"), ["id"], "arrival_ms", size_ms, slide_ms)
+
+
+def arrival_session_window(spark: SparkSession, base_dir: str, gap_ms: int = 3000) -> DataFrame:
+    """Sessions of a sensor's readings that arrive at most 3 seconds after each other."""
+    return windows.session_windows(read_table(spark, base_dir, "sensor_feed"), ["id"], "arrival_ms", gap_ms)
+
+
+def arrival_timer(spark: SparkSession, base_dir: str, delay_ms: int = 5000) -> DataFrame:
+    """A timer 5 seconds after the arrival of each reading, one per sensor and instant."""
+    return alerts.arrival_timer(read_table(spark, base_dir, "sensor_feed"), "id", "arrival_ms", delay_ms)
+
+
+ARRIVAL_TUMBLING_WINDOW_SQL = """
+SELECT id, (arrival_ms // 5000) * 5000 AS window_start, (arrival_ms // 5000) * 5000 + 5000 AS window_end, count(*) AS cnt FROM sensor_feed GROUP BY ALL
+"""
+
+ARRIVAL_SLIDING_WINDOW_SQL = """
+WITH w AS (SELECT id, unnest(generate_series((arrival_ms // 1000 - 4) * 1000, (arrival_ms // 1000) * 1000, 1000)) AS ws FROM sensor_feed)
+SELECT id, ws AS window_start, ws + 5000 AS window_end, count(*) AS cnt FROM w GROUP BY ALL
+"""
+
+ARRIVAL_SESSION_WINDOW_SQL = """
+WITH t AS (SELECT id, arrival_ms AS t, lag(arrival_ms) OVER (PARTITION BY id ORDER BY arrival_ms) AS prev FROM sensor_feed),
+g AS (SELECT id, t, sum(CASE WHEN prev IS NULL OR t - prev > 3000 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY id ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM t)
+SELECT id, min(t) AS session_start, max(t) + 3000 AS session_end, count(*) AS cnt FROM g GROUP BY id, sid
+"""
+
+ARRIVAL_TIMER_SQL = "SELECT DISTINCT id, arrival_ms + 5000 AS timer_ts FROM sensor_feed"

@@ -1,10 +1,9 @@
-"""Payloads and writers for queues, key-value hashes, search indexes and JDBC tables.
+"""Payloads and writers for queues, key-value hashes and search indexes.
 
 Each writer takes a client factory, called once per partition on the
 executors, so no connection is opened on the driver and every task owns its
 client.  The payload DataFrames are what gets delivered; they are exact and
-testable without the service.  Where a Spark connector exists (Kafka, JDBC)
-it is used directly.
+testable without the service.  Kafka is written through Spark's connector.
 """
 
 from __future__ import annotations
@@ -106,8 +105,3 @@ def index_documents(payload: DataFrame, client_factory: Callable[[], Any], index
             client.close()
 
     payload.foreachPartition(run)
-
-
-def jdbc_append(rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
-    """Append ``rows`` to relational table ``table`` (columns by position of the select)."""
-    rows.write.jdbc(url, table, mode="append", properties=properties)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.session import new_work_dir
+
 SCHEMAS: dict[str, str] = {
     "user_behavior": "user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts BIGINT, seq BIGINT",
     "ad_click_log": "user_id BIGINT, ad_id BIGINT, province STRING, city STRING, ts BIGINT, seq BIGINT",
@@ -19,6 +21,7 @@ SCHEMAS: dict[str, str] = {
     "access_log": "line_no BIGINT, line STRING",
     "app_marketing": "user_id BIGINT, behavior STRING, channel STRING, ts_ms BIGINT, seq BIGINT",
     "word_lines": "line_no BIGINT, line STRING",
+    "sensor_feed": "id STRING, ts BIGINT, vc DOUBLE, arrival_ms BIGINT, seq BIGINT",
 }
 
 
@@ -29,3 +32,10 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` under ``base_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+
+
+def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a table of Parquet files to ``path``, a new folder of the shared one by default, and return it."""
+    path = path or new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

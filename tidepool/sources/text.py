@@ -7,7 +7,7 @@ the same functions serve batch reads and streaming micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import DECIMAL_PATTERN, WHOLE_PATTERN, split_dropping_trailing, strict_decimal, strict_whole
@@ -107,16 +107,13 @@ def parse_access_log(lines: DataFrame, line: str = "line", line_no: str = "line_
     return access, quarantine
 
 
-def read_lines(spark, path: str):
-    """Every line of the text files under ``path`` as a ``value`` column (local, HDFS or object store)."""
-    return spark.read.text(path)
+def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files in a folder: ``file``, the file's name, and ``line``.
 
-
-def from_collection(spark, rows, ddl: str):
-    """Literal rows as a source, with a declared schema."""
-    return spark.createDataFrame(list(rows), ddl)
-
-
-def line_stream(spark, folder: str, max_files_per_trigger: int = 1):
-    """Unbounded lines from new text files arriving in ``folder``, a bounded number of files per trigger."""
-    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
+    Only a line feed ends a line; a carriage return right before it goes with it.
+    All other characters stay, lone carriage returns too.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    # Spark states the name as part of an address, where a space is %20 and a plus sign stays.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return lines.select(name.alias("file"), F.regexp_replace("value", r"\r\z", "").alias("line"))

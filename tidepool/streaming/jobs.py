@@ -22,6 +22,7 @@ from tidepool.operators.aggregates import tokens
 from tidepool.operators.alerts import CLICK_CAP
 from tidepool.operators import transforms
 from tidepool.operators.transforms import ALARM_LEVEL, WARN_LEVEL
+from tidepool.sources.database import Database
 from tidepool.sources.text import parse_access_log, parse_sensor_lines
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -790,3 +791,24 @@ def order_check_stream(orders: DataFrame, limit: int = 900, watermark: str = "1
 
     return (rows.withWatermark("event_time", watermark).groupBy("order_id")
             .applyInPandasWithState(step, ORDER_OUT, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout))
+
+
+# Counters in a database -------------------------------------------------------
+
+def distinct_events(behavior: DataFrame, delay: str = "2 days") -> DataFrame:
+    """The stream with each ``seq`` once; what it remembers goes once the watermark has passed."""
+    return event_time(behavior).withWatermark("event_time", delay).dropDuplicates(["seq", "event_time"])
+
+
+def count_items(database: Database, table: str = "item_counters", run: str = "item_counters") -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer: adds each batch's events per item to a relational table, once however often it is tried.
+
+    ``run`` names the query in the table of finished batches, as batch numbers are its own.
+    """
+    kinds = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
+
+    def write(events: DataFrame, batch_id: int) -> None:
+        counts = events.groupBy("item_id").agg(*(F.count_if(F.col("behavior") == kind).alias(name) for name, kind in kinds.items()), F.max("ts").alias("last_ts"))
+        database.add_counts(counts, table, "item_id", ["last_ts"], f"{run}-{batch_id}")
+
+    return write
