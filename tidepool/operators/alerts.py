@@ -130,12 +130,11 @@ def click_cap(df: DataFrame, keys: Sequence[str] = ("user_id", "ad_id"), seq: st
     return rows.select(*keys, "day_start", n.alias("n"), seq, action.alias("action"))
 
 
-def capped_click_windows(df: DataFrame, keys: Sequence[str] = ("user_id", "ad_id"), seq: str = "seq",
-                         ts: str = "ts", cap: int = CLICK_CAP, size: int = 3600, slide: int = 300) -> DataFrame:
-    """Passed clicks (after :func:`click_cap`) per key and sliding window: ``keys, window_end, clicks``.
+def counted_clicks(df: DataFrame, keys: Sequence[str] = ("user_id", "ad_id"), seq: str = "seq",
+                   ts: str = "ts", cap: int = CLICK_CAP) -> DataFrame:
+    """Clicks by the rule of :func:`click_cap`, copies as one row: ``keys, day_start, seq, ts, passed, alarm``.
 
-    Copies are never expanded: each collapsed row contributes the number of
-    its copies that fall within the cap.
+    ``passed`` is how many of a row's copies fall within the cap, ``alarm`` whether one of them exceeds it first.
     """
     keys = list(keys)
     base = df.select(*keys, utc_day_start(F.col(ts)).alias("day_start"), seq, ts)
@@ -143,9 +142,15 @@ def capped_click_windows(df: DataFrame, keys: Sequence[str] = ("user_id", "ad_id
     scanned = prefix_scan(collapsed, [*keys, "day_start"], [seq],
                           [Prefix("_before", "sum", F.col(COPIES), inclusive=False)], width_source=df.select(seq))
     before = F.coalesce(F.col("_before"), F.lit(0))
-    passed = F.greatest(F.lit(0), F.least(before + F.col(COPIES), F.lit(cap)) - before)
-    counted = scanned.withColumn("_passed", passed).where(F.col("_passed") > 0)
-    windows = sliding_counts(counted, keys, ts, size, slide, out="clicks", weight=F.col("_passed"))
+    upto = before + F.col(COPIES)
+    passed = F.greatest(F.lit(0), F.least(upto, F.lit(cap)) - before)
+    return scanned.select(*keys, "day_start", seq, ts, passed.alias("passed"), ((before <= cap) & (upto > cap)).alias("alarm"))
+
+
+def capped_click_windows(counted: DataFrame, keys: Sequence[str] = ("user_id", "ad_id"), ts: str = "ts",
+                         size: int = 3600, slide: int = 300) -> DataFrame:
+    """Passed clicks of :func:`counted_clicks` per key and sliding window: ``keys, window_end, clicks``."""
+    windows = sliding_counts(counted.where(F.col("passed") > 0), list(keys), ts, size, slide, out="clicks", weight=F.col("passed"))
     return windows.select(*keys, "window_end", "clicks")
 
 

@@ -88,14 +88,6 @@ def with_side_output(df: DataFrame, condition: Column, side: str, main: str = "m
     return df.withColumn("channel", F.explode(channels))
 
 
-def deliver_channels(
-    tagged: DataFrame, sinks: Mapping[str, Callable[[DataFrame], None]], channel: str = "channel"
-) -> None:
-    """Send each channel's rows to its own sink (``sink(df)`` writes them)."""
-    for name, sink in sinks.items():
-        sink(tagged.where(F.col(channel) == F.lit(name)).drop(channel))
-
-
 def sql_over_view(spark: SparkSession, df: DataFrame, view: str, query: str) -> DataFrame:
     """Register ``df`` as temporary view ``view`` and answer ``query`` over it."""
     df.createOrReplaceTempView(view)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import alerts
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, write_outputs, write_table
 
 
-def click_cap_blacklist(spark: SparkSession, base_dir: str, cap: int = alerts.CLICK_CAP) -> DataFrame:
-    """Every click numbered per user, ad and UTC day with its action: pass, alarm (side output) or drop."""
-    return alerts.click_cap(read_table(spark, base_dir, "ad_click_log"), cap=cap)
+def click_cap_blacklist(spark: SparkSession, base_dir: str, cap: int = alerts.CLICK_CAP, out: str | None = None) -> DataFrame:
+    """Every click numbered per user, ad and UTC day with its action: pass, alarm or drop.
+
+    Each action has its own output: jobs that go on with the clicks read ``action=pass``, the blacklist is ``action=alarm``.
+    """
+    return write_outputs(alerts.click_cap(read_table(spark, base_dir, "ad_click_log"), cap=cap), "action", "capped_clicks", out)
 
 
 CLICK_CAP_BLACKLIST_SQL = """
@@ -23,9 +26,12 @@ FROM n
 """
 
 
-def capped_click_windows(spark: SparkSession, base_dir: str, cap: int = alerts.CLICK_CAP) -> DataFrame:
-    """Each user's passed clicks per ad in 1-hour windows sliding by 5 minutes."""
-    return alerts.capped_click_windows(read_table(spark, base_dir, "ad_click_log"), cap=cap)
+def capped_click_windows(spark: SparkSession, base_dir: str, cap: int = alerts.CLICK_CAP, blacklist: str | None = None) -> DataFrame:
+    """Each user's passed clicks per ad in 1-hour windows sliding by 5 minutes; alarms go to the table ``blacklist``."""
+    counted = alerts.counted_clicks(read_table(spark, base_dir, "ad_click_log"), cap=cap)
+    counted = write_table(counted.where("passed > 0 or alarm"), "counted_clicks")
+    write_table(counted.where("alarm").select("user_id", "ad_id", "day_start", "seq"), "blacklist", blacklist)
+    return alerts.capped_click_windows(counted)
 
 
 CAPPED_CLICK_WINDOWS_SQL = """

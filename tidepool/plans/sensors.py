@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import aggregates, alerts, transforms, udfs, windows
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, write_outputs
 
 SENSOR_LABEL_SQL = "CASE WHEN vc >= 40 THEN 'alarm' WHEN vc >= 30 THEN 'warn' ELSE 'normal' END"
 
@@ -85,10 +85,10 @@ SELECT 'number' AS side, CAST(n + 1 AS VARCHAR) AS value FROM (VALUES (1), (2))
 """
 
 
-def threshold_side_output(spark: SparkSession, base_dir: str, level: float = 5.0) -> DataFrame:
-    """Every reading on ``main``; readings above ``level`` also on the ``high_level`` side output."""
+def threshold_side_output(spark: SparkSession, base_dir: str, level: float = 5.0, out: str | None = None) -> DataFrame:
+    """Every reading to the output ``main``; readings above ``level`` also to the side output ``high_level``."""
     df = _readings(spark, base_dir).select("seq", "id", "ts", "vc")
-    return transforms.with_side_output(df, F.col("vc") > F.lit(level), "high_level")
+    return write_outputs(transforms.with_side_output(df, F.col("vc") > F.lit(level), "high_level"), "channel", "levels", out)
 
 
 THRESHOLD_SIDE_OUTPUT_SQL = """

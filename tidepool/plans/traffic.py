@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import aggregates, topn, udfs, windows
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, write_table
 from tidepool.sources.text import parse_access_log
 
 HOUR = 3600
@@ -24,9 +24,9 @@ def filter_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 FILTER_ROWS_SQL = "SELECT * FROM user_behavior WHERE behavior = 'pv'"
 
 
-def hot_items(spark: SparkSession, base_dir: str, size: int = HOUR, slide: int = 300, n: int = 3) -> DataFrame:
-    """Three most viewed items per 1-hour window sliding by 5 minutes."""
-    return topn.windowed_top_n(_page_views(spark, base_dir), ["item_id"], "ts", size, slide, n, "pv")
+def hot_items(spark: SparkSession, base_dir: str, size: int = HOUR, slide: int = 300, n: int = 3, out: str | None = None) -> DataFrame:
+    """Three most viewed items per 1-hour window sliding by 5 minutes, written as a ranking table."""
+    return write_table(topn.windowed_top_n(_page_views(spark, base_dir), ["item_id"], "ts", size, slide, n, "pv"), "hot_items", out)
 
 
 HOT_ITEMS_SQL = """
@@ -39,10 +39,10 @@ SELECT window_end, CAST(rank AS INTEGER) AS rank, item_id, pv FROM r WHERE rank
 """
 
 
-def hot_pages(spark: SparkSession, base_dir: str, size: int = 600, slide: int = 5, n: int = 3) -> DataFrame:
+def hot_pages(spark: SparkSession, base_dir: str, size: int = 600, slide: int = 5, n: int = 3, out: str | None = None) -> DataFrame:
     """Three most requested URLs per 10-minute window sliding by 5 seconds, from raw access lines."""
     access, _ = parse_access_log(read_table(spark, base_dir, "access_log"))
-    return topn.windowed_top_n(access, ["url"], "event_time", size, slide, n, "hits")
+    return write_table(topn.windowed_top_n(access, ["url"], "event_time", size, slide, n, "hits"), "hot_pages", out)
 
 
 VALID_ACCESS_SQL = """
@@ -73,10 +73,10 @@ SELECT window_end, CAST(rank AS INTEGER) AS rank, url, hits FROM r WHERE rank <=
 """
 
 
-def hot_ads(spark: SparkSession, base_dir: str, size: int = HOUR, slide: int = 300, n: int = 3) -> DataFrame:
+def hot_ads(spark: SparkSession, base_dir: str, size: int = HOUR, slide: int = 300, n: int = 3, out: str | None = None) -> DataFrame:
     """Three most clicked (province, ad) pairs per 1-hour window sliding by 5 minutes, over all provinces."""
     clicks = read_table(spark, base_dir, "ad_click_log")
-    return topn.windowed_top_n(clicks, ["province", "ad_id"], "ts", size, slide, n, "clicks")
+    return write_table(topn.windowed_top_n(clicks, ["province", "ad_id"], "ts", size, slide, n, "clicks"), "hot_ads", out)
 
 
 HOT_ADS_SQL = """

@@ -14,15 +14,19 @@ CSV_OPTIONS = {
 }
 
 
-def _options_sql(path: str) -> str:
-    opts = {**CSV_OPTIONS, "path": path}
+#: The same for tables without empty text, where nothing at all stands for null.
+PLAIN_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": ""}
+
+
+def _options_sql(path: str, options: dict[str, str]) -> str:
+    opts = {**options, "path": path}
     escaped = {k: v.replace("\\", "\\\\") for k, v in opts.items()}
     return ", ".join(f"'{k}' '{v}'" for k, v in escaped.items())
 
 
-def register_csv_table(spark: SparkSession, name: str, path: str, ddl: str) -> None:
+def register_csv_table(spark: SparkSession, name: str, path: str, ddl: str, options: dict[str, str] = CSV_OPTIONS) -> None:
     """Declare the files under ``path`` as temporary table ``name`` with columns ``ddl``."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} ({ddl}) USING csv OPTIONS ({_options_sql(path)})")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} ({ddl}) USING csv OPTIONS ({_options_sql(path, options)})")
 
 
 def insert_into_csv_table(spark: SparkSession, name: str, query: str) -> None:
@@ -30,8 +34,8 @@ def insert_into_csv_table(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"INSERT INTO {name} {query}")
 
 
-def read_csv_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    return spark.read.schema(ddl).options(**CSV_OPTIONS).csv(path)
+def read_csv_table(spark: SparkSession, path: str, ddl: str, options: dict[str, str] = CSV_OPTIONS) -> DataFrame:
+    return spark.read.schema(ddl).options(**options).csv(path)
 
 
 def register_line_table(spark: SparkSession, name: str, lines: DataFrame) -> None:

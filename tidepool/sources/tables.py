@@ -39,3 +39,13 @@ def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     path = path or new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_outputs(rows: DataFrame, output: str, name: str, path: str | None = None) -> DataFrame:
+    """Deliver each row to the output that its column ``output`` names, all in one pass, and return all rows.
+
+    Every output is a table of its own, the folder ``<output>=<name>`` under ``path`` (by default a new folder of the shared one).
+    """
+    path = path or new_work_dir(rows.sparkSession, name)
+    rows.write.partitionBy(output).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -34,6 +34,15 @@ def sensor_line_reason(line: Column) -> Column:
     )
 
 
+def tag_sensor_lines(lines: DataFrame, line: str = "line", line_no: str = "line_no") -> DataFrame:
+    """Every sensor line with its ``reason`` to be quarantined, or null and its ``id``, ``ts`` and ``vc``."""
+    f = _sensor_fields(F.col("line"))
+    tagged = lines.select(F.col(line_no).alias("line_no"), F.col(line).alias("line"),
+                          sensor_line_reason(F.col(line)).alias("reason"))
+    fields = {"id": F.get(f, 0), "ts": F.get(f, 1).try_cast("bigint"), "vc": F.get(f, 2).try_cast("double")}
+    return tagged.withColumns({name: F.when(F.col("reason").isNull(), field) for name, field in fields.items()})
+
+
 def parse_sensor_lines(lines: DataFrame, line: str = "line", line_no: str = "line_no") -> tuple[DataFrame, DataFrame]:
     """Split sensor lines into ``(readings, quarantine)``.
 
@@ -41,18 +50,9 @@ def parse_sensor_lines(lines: DataFrame, line: str = "line", line_no: str = "lin
     (trailing empty fields dropped), a non-empty id, a whole-number ts and a
     plain decimal vc.  quarantine: ``line_no, line, reason`` for every other line.
     """
-    tagged = lines.select(F.col(line_no).alias("line_no"), F.col(line).alias("line"),
-                          sensor_line_reason(F.col(line)).alias("reason"))
-    good = tagged.where(F.col("reason").isNull())
-    f = _sensor_fields(F.col("line"))
-    readings = good.select(
-        "line_no",
-        F.get(f, 0).alias("id"),
-        F.get(f, 1).try_cast("bigint").alias("ts"),
-        F.get(f, 2).try_cast("double").alias("vc"),
-    )
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    return readings, quarantine
+    tagged = tag_sensor_lines(lines, line, line_no)
+    return (tagged.where(F.col("reason").isNull()).select("line_no", "id", "ts", "vc"),
+            tagged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason"))
 
 
 def sensor_lines_positional(lines: DataFrame, line: str = "line", line_no: str = "line_no") -> DataFrame:
@@ -82,6 +82,22 @@ def access_line_reason(fields: Column) -> Column:
     )
 
 
+def tag_access_lines(lines: DataFrame, line: str = "line", line_no: str = "line_no") -> DataFrame:
+    """Every web-server line with its ``reason`` to be quarantined, or null and its fields."""
+    tagged = lines.select(F.col(line_no).alias("line_no"), F.col(line).alias("line"), F.split(F.col(line), " ", -1).alias("_f"))
+    f = F.col("_f")
+    when = F.try_to_timestamp(F.concat(F.get(f, 3), F.lit(" +0000")), F.lit(ACCESS_TIME_PATTERN + " Z"))
+    fields = {
+        "ip": F.get(f, 0),
+        "user_id": F.when(F.get(f, 1) != F.lit("-"), F.get(f, 1)),
+        "event_time": F.unix_seconds(when),
+        "method": F.get(f, 5),
+        "url": F.get(f, 6),
+    }
+    tagged = tagged.withColumn("reason", F.when(F.col("line").isNull(), F.lit("field_count")).otherwise(access_line_reason(f)))
+    return tagged.withColumns({name: F.when(F.col("reason").isNull(), field) for name, field in fields.items()}).drop("_f")
+
+
 def parse_access_log(lines: DataFrame, line: str = "line", line_no: str = "line_no") -> tuple[DataFrame, DataFrame]:
     """Split web-server lines ``ip user - time zone method url`` into ``(access, quarantine)``.
 
@@ -89,22 +105,9 @@ def parse_access_log(lines: DataFrame, line: str = "line", line_no: str = "line_
     (null for '-'), event_time (UTC epoch seconds), method, url``; url is kept
     exactly as written.  The zone field is ignored.
     """
-    fields = F.split(F.col(line), " ", -1)
-    tagged = lines.select(F.col(line_no).alias("line_no"), F.col(line).alias("line"), fields.alias("_f"))
-    tagged = tagged.withColumn("reason", access_line_reason(F.col("_f")))
-    good = tagged.where(F.col("reason").isNull())
-    f = F.col("_f")
-    when = F.to_timestamp(F.concat(F.get(f, 3), F.lit(" +0000")), ACCESS_TIME_PATTERN + " Z")
-    access = good.select(
-        "line_no",
-        F.get(f, 0).alias("ip"),
-        F.when(F.get(f, 1) != F.lit("-"), F.get(f, 1)).alias("user_id"),
-        F.unix_seconds(when).alias("event_time"),
-        F.get(f, 5).alias("method"),
-        F.get(f, 6).alias("url"),
-    )
-    quarantine = tagged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-    return access, quarantine
+    tagged = tag_access_lines(lines, line, line_no)
+    return (tagged.where(F.col("reason").isNull()).drop("line", "reason"),
+            tagged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason"))
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
