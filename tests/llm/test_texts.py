@@ -7,12 +7,14 @@ import math
 import os
 import random
 
+import duckdb
 import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.conftest import spark_rows, sql_rows
 from tidepool.llm import bpe, licenses, neighbours, pages
 
 
@@ -114,31 +116,26 @@ def test_neighbours_match_brute_force(spark, monkeypatch):
     assert neighbours.top_k(vectors.limit(0), F.col("vec_id") == 0).count() == 0
 
 
-def test_licenses(spark):
+def test_licenses_by_notice_and_folder(spark):
     rows = [
-        ("a/LICENSE", "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-        ("a/b/c/x.py", "code"), ("a/y.py", "# Licensed under the Apache License, Version 2.0\ncode"), ("a/b/LICENSE", "Licensed under CC BY-NC 4.0."),
-        ("z.py", None), (None, "Released under the MIT License."), ("a/n.py", ""), ("a/b/c/x.py", "code"),
+        (1, 7, "LICENSE-MIT", "The MIT License\r\n\r\nPermission is hereby granted"), (2, 7, "a/b/c/x.py", "code"), (3, 7, "a/copying.txt", "All rights reserved."),
+        (4, 7, "a/y.py", "# This file is under the GNU\n# General Public\n# License, version 3.\ncode"), (5, 7, "a/b/LICENCE", "Apache-License; or BSD 3-Clause License"),
+        (6, 7, "a/b/z.c", "/* SPDX-License-Identifier: MIT OR apache-2.0 */"), (7, 8, "a/b/c/x.py", "code"), (8, 7, None, "SPDX-License-Identifier: LGPL-3.0-only"),
+        (9, 7, None, "code"), (10, 7, "a/licenses.py", "permit license, MIT Licenses, BSD license, General Public License GNU\nMIT"), (11, 7, "a/b/c/d/e.bin", None),
+        (12, 9, "a.py", "Mozilla " + "x" * 500_000 + " Public License"), (13, None, "sub/b.py", "code"), (14, None, "COPYING", "mozilla public license"),
     ]
-    files = spark.createDataFrame(rows, "path string, text string").withColumn("license", F.lit("clash"))
-    got = licenses.scan_licenses(files).collect()
-    assert len(got) == len(rows)
-    assert {r.path: (r.license, r.inherited) for r in got} == {
-        "a/LICENSE": ("MIT", False),
-        "a/b/c/x.py": ("CC-BY-NC-4.0", True),
-        "a/y.py": ("Apache-2.0", False),
-        "a/b/LICENSE": ("CC-BY-NC-4.0", False),
-        "z.py": (None, False),
-        None: (None, False),
-        "a/n.py": ("MIT", True),
+    files = spark.createDataFrame([(*r, "clash") for r in rows], "file_id long, repo_id long, path string, text string, license string")
+    got = {r.file_id: (r.origin, *r.licenses) for r in licenses.scan_licenses(files).collect()}
+    assert got == {
+        1: ("notice", "MIT"), 2: ("folder", "Apache", "BSD"), 3: ("folder", "MIT"), 4: ("notice", "GPL"), 5: ("notice", "Apache", "BSD"),
+        6: ("notice", "Apache", "MIT"), 7: ("none",), 8: ("notice", "LGPL"), 9: ("none",), 10: ("folder", "MIT"), 11: ("folder", "Apache", "BSD"),
+        12: ("none",), 13: ("none",), 14: ("notice", "MPL"),
     }
+    assert licenses.scan_licenses(files.limit(0)).count() == 0
 
 
-def test_complete_license_texts(spark):
-    known = dict(licenses.license_texts())
-    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0"]
-    # The holder is made up for the test.
-    rows = [(f"{n}/LICENSE", f"Copyright (c) 2020 Some Holder <holder@mail.example>\n\n{known[n]}".replace("\n", "\r\n")) for n in names]
-    rows += [(f"{n}/src/a.c", "int a;") for n in names]
-    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
-    assert got == {p: p.split("/")[0] for p, _ in rows}
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_license_scan_equals_its_sql(spark, data_root, folder):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW files AS SELECT * FROM '{data_root}/{folder}/files.parquet'")
+    assert spark_rows(licenses.license_scan(spark, f"{data_root}/{folder}")) == sql_rows(con, licenses.LICENSE_SCAN_SQL)
