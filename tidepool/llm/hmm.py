@@ -176,8 +176,10 @@ def score(docs: DataFrame) -> DataFrame:
     counts = saved(count_words(training), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
 
-    # At most KNOWN rows; of equal counts the smaller hash comes first.
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toPandas()
+    # The words with more than so many occurrences, at most KNOWN of them; there are few different numbers of occurrences.
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    left_out = sizes.n[sizes.words.cumsum() > KNOWN]
+    top = counts.where(F.col("n") > int(left_out.max() if len(left_out) else 0)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words = top.word.to_numpy().astype(np.int64).view(np.uint64)
     by_count = np.where(np.arange(len(top)) < SYMBOLS, np.arange(len(top)), -1)
     order = np.argsort(words)
