@@ -88,6 +88,7 @@ CASES = {
     "arrival_sliding_window": (sensors.arrival_sliding_window, sensors.ARRIVAL_SLIDING_WINDOW_SQL),
     "arrival_session_window": (sensors.arrival_session_window, sensors.ARRIVAL_SESSION_WINDOW_SQL),
     "arrival_timer": (sensors.arrival_timer, sensors.ARRIVAL_TIMER_SQL),
+    "sensor_level_hourly": (sensors.sensor_level_hourly, sensors.SENSOR_LEVEL_HOURLY_SQL),
     "reading_jdbc_append": (ingest.reading_jdbc_append, ingest.READING_JDBC_APPEND_SQL),
 }
 

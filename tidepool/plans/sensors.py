@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.time import tumble_start
 from tidepool.operators import aggregates, alerts, transforms, udfs, windows
+from tidepool.operators.scan import Prefix, explode_range, prefix_scan
 from tidepool.sources.tables import read_table, write_outputs
 
+HOUR = 3600
+
 SENSOR_LABEL_SQL = "CASE WHEN vc >= 40 THEN 'alarm' WHEN vc >= 30 THEN 'warn' ELSE 'normal' END"
 
 
@@ -322,3 +326,29 @@ SELECT id, min(t) AS session_start, max(t) + 3000 AS session_end, count(*) AS cn
 """
 
 ARRIVAL_TIMER_SQL = "SELECT DISTINCT id, arrival_ms + 5000 AS timer_ts FROM sensor_feed"
+
+
+def sensor_level_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sensor's level by hour, averaged by how long each reading held until the next one.
+
+    The next reading is found across the time buckets that a busy sensor is spread over.
+    """
+    known = _readings(spark, base_dir).where("vc is not null and abs(vc) < double('infinity')")
+    levels = known.groupBy("id", "ts").agg(F.max_by("vc", "seq").alias("vc"))
+    held = prefix_scan(levels, ["id"], ["ts"], [Prefix("until", "next", F.col("ts"), inclusive=False)], width_source=known.select("ts"))
+    start, end = tumble_start(F.col("ts"), HOUR), tumble_start(F.col("until") - 1, HOUR)
+    hours = explode_range(held.where("until is not null"), start / HOUR, end / HOUR, "hour").withColumn("hour_start", F.col("hour") * HOUR)
+    seconds = F.least("until", F.col("hour_start") + HOUR) - F.greatest("ts", "hour_start")
+    return hours.withColumn("seconds", seconds).groupBy("id", "hour_start").agg(
+        F.sum("seconds").alias("seconds"), (F.sum(F.col("vc") * F.col("seconds")) / F.sum("seconds")).alias("mean_level"),
+        F.min("vc").alias("min_level"), F.max("vc").alias("max_level"))
+
+
+SENSOR_LEVEL_HOURLY_SQL = """
+WITH l AS (SELECT id, ts, arg_max(vc, seq) AS vc FROM sensor_readings WHERE vc IS NOT NULL AND isfinite(vc) GROUP BY id, ts),
+h AS (SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS until FROM l),
+x AS (SELECT *, unnest(generate_series(ts // 3600 * 3600, (until - 1) // 3600 * 3600, 3600)) AS hour_start FROM h WHERE until IS NOT NULL),
+s AS (SELECT *, least(until, hour_start + 3600) - greatest(ts, hour_start) AS seconds FROM x)
+SELECT id, hour_start, CAST(sum(seconds) AS BIGINT) AS seconds, sum(vc * seconds) / sum(seconds) AS mean_level, min(vc) AS min_level, max(vc) AS max_level
+FROM s GROUP BY id, hour_start
+"""
