@@ -12,7 +12,9 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_hot_items_pushes_filter_and_prunes(spark, data_root):
+def test_hot_items_pushes_filter_and_prunes(spark, data_root, monkeypatch):
+    # The plan of what is written, not of reading it back.
+    monkeypatch.setattr(traffic, "write_table", lambda ranking, name, path: ranking)
     text = plan(traffic.hot_items(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)]" in text
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:bigint>" in text
