@@ -5,16 +5,17 @@ The Jaccard distance is a metric, so documents can be compared by region:
 1. Of each set the n-grams that are rarest in the corpus are its keys, so many
    that two similar sets must share one. The first document of each key is a
    pivot; its region is all documents that share a key with it.
-2. The triangle inequality rules partners out without reading the sets: for any
-   reference set, the sizes of two documents' overlaps with it differ by no more
-   than the documents do. Reference sets that split all n-grams by hash, more of
-   them for longer texts, give a lower bound on the distance. Documents without
-   a possible partner leave the region; one near several pivots stays in each of
-   their regions.
-3. A large region is split into parts, and each pair of parts is joined on its
-   own, comparing whole sets.
-
-Links found in a region come back as stars, and joined stars are the groups.
+2. Each document is compared with its nearest pivot, the one with most keys in
+   common. Documents within the limit are linked to it, and groups of copies
+   become one group each by work in proportion to their members.
+3. Only regions that are still in several groups are joined again: large ones
+   around a new pivot from outside their largest group, as long as this ties
+   many documents, and then exactly, each document outside the largest group
+   with all others. The triangle inequality rules partners out without reading
+   the sets: for any reference set, the sizes of two documents' overlaps with it
+   differ by no more than the documents do.
+
+Joined links are the groups.
 """
 
 from __future__ import annotations
@@ -28,14 +29,14 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
 from tidepool.llm.store import saved
-from tidepool.llm.wordhash import mix, split_words, text_slices, whole_windows, window_hashes
+from tidepool.llm.wordhash import split_words, text_slices, whole_windows, window_hashes
 
 #: N-gram counts are summed in so many slots; they only order the n-grams, so shared slots do no harm.
 SLOTS = 1 << 17
-#: Least number of reference sets, n-grams in each at most, and documents in a part of a region.
-REFERENCES, PER_REFERENCE, PART = 64, 8, 256
-#: N-grams compared at once within a pair of parts.
-STRIP = 1 << 13
+#: Reference sets, which split all n-grams by hash.
+REFERENCES = 128
+#: Documents outside a region's largest group, and n-grams in them, that all others are compared with in one task.
+PART, PART_SIZE = 256, 1 << 20
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -86,8 +87,7 @@ def _describe(docs: DataFrame, n: int, percent: int, counts: np.ndarray) -> Data
                 for s in shingle_sets(batch.column(2)[a:b], n):
                     sizes.append(len(s))
                     sets.append(int(window_hashes(s, len(s)).view(np.int64)[0]) if len(s) else None)
-                    references = max(REFERENCES, 1 << (len(s) // PER_REFERENCE).bit_length())
-                    shares = np.bincount((s % np.uint64(references)).astype(np.int64), minlength=references)
+                    shares = np.bincount((s % np.uint64(REFERENCES)).astype(np.int64), minlength=REFERENCES)
                     # Counts over 255 stop there, which can only lower the bound.
                     overlaps.append(np.minimum(shares, 255).astype(np.uint8).tobytes())
                     rare = np.lexsort((s, counts[_slot(s)]))[: len(s) + 1 + (-percent * len(s)) // 100] if len(s) else []
@@ -100,121 +100,171 @@ def _describe(docs: DataFrame, n: int, percent: int, counts: np.ndarray) -> Data
     return docs.mapInArrow(run, "doc_id long, content long, node long, size long, overlaps binary, keys array<long>")
 
 
-def _possible(sizes: np.ndarray, overlaps: list[bytes], apart: np.ndarray, percent: int) -> np.ndarray:
-    """Which members may be similar to one that is compared with them.
+def _possible(size: np.ndarray, other_size: np.ndarray, overlaps: np.ndarray, other_overlaps: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets may be similar, by their sizes and overlaps with the reference sets."""
+    least = np.abs(overlaps.astype(np.int16) - other_overlaps).sum(axis=1, dtype=np.int64)
+    least, both = np.maximum(least, np.abs(size - other_size)), size + other_size
+    return 100 * (both - least) >= percent * (both + least)
+
+
+def _overlaps(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REFERENCES)
+
+
+class _Sets:
+    """The n-gram sets of a corpus, compared without reading those that cannot be similar."""
+
+    def __init__(self, docs: DataFrame, described: DataFrame, n: int, percent: int):
+        self.docs, self.n, self.percent = docs, n, percent
+        facts = described.where("size > 0").groupBy("node").agg(F.min(F.struct("content", "size", "overlaps")).alias("fact"))
+        self.facts = saved(facts.select("node", "fact.*"), "set-facts")
+
+    def read(self, nodes: DataFrame) -> DataFrame:
+        """``node`` and ``shingles`` of the wanted ``nodes``, from their texts."""
+        n = self.n
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for a, b in text_slices(batch.column(1)):
+                    sets = [s.view(np.int64) for s in shingle_sets(batch.column(1)[a:b], n)]
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+
+        wanted = saved(self.facts.join(nodes.distinct(), "node", "leftsemi").select("node", "content"), "wanted-sets")
+        texts = self.docs.join(wanted, "content").select("node", "text")
+        return saved(texts.mapInArrow(run, "node long, shingles array<long>").dropDuplicates(["node"]), "wanted-shingles")
+
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """Those ``pairs`` ``a``, ``b`` that are similar."""
+        percent = self.percent
+
+        def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sizes = (batch.column(i).to_numpy() for i in (2, 3))
+                may = _possible(*sizes, _overlaps(batch.column(4)), _overlaps(batch.column(5)), percent)
+                yield batch.select(["a", "b"]).filter(pa.array(may))
+
+        one, other = (self.facts.select(F.col("node").alias(x), F.col("size").alias(f"{x}_size"), F.col("overlaps").alias(f"{x}_overlaps")) for x in "ab")
+        alike = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+        both = pairs.join(one, "a").join(other, "b").where(alike).select("a", "b", "a_size", "b_size", "a_overlaps", "b_overlaps")
+        possible = saved(both.mapInArrow(screen, "a long, b long"), "possible-pairs")
+        sets = self.read(possible.select(F.explode(F.array("a", "b")).alias("node")))
+        one, other = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
+        common = F.size(F.array_intersect("a_set", "b_set"))
+        return possible.join(one, "a").join(other, "b").where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
+
+
+def _regions(described: DataFrame) -> DataFrame:
+    """The regions ``pivot`` that each ``node`` lies in, with the number of keys ``shared`` there."""
+    keys = described.where("size > 0").select("node", F.explode("keys").alias("key"))
+    pivots = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").drop("last")
+    return saved(keys.join(saved(pivots, "pivots"), "key").groupBy("pivot", "node").agg(F.count("*").alias("shared")), "regions")
+
+
+def _unsettled(regions: DataFrame, groups: DataFrame, facts: DataFrame) -> DataFrame:
+    """Members of regions in several groups, with their ``label``, whether they are ``outside`` the largest, and the ``parts`` that those make."""
+    labelled = regions.select("pivot", "node").join(groups, "node", "left").select("pivot", "node", F.coalesce("component", "node").alias("label"))
+    counted = labelled.join(facts.select("node", "size"), "node").groupBy("pivot", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    total = counted.groupBy("pivot").agg(F.max(F.struct("n", "label", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    parts = F.greatest(F.ceil((F.col("n") - F.col("main.n")) / PART), F.ceil((F.col("size") - F.col("main.size")) / PART_SIZE))
+    several = total.where("n > main.n").select("pivot", F.col("main.label").alias("main"), parts.cast("int").alias("parts"))
+    return saved(labelled.join(several, "pivot").select("pivot", "node", "label", (F.col("label") != F.col("main")).alias("outside"), "parts"), "unsettled-regions")
+
+
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[pa.RecordBatch], pa.RecordBatch]]:
+    """The part, the documents outside the largest group, and some of the others, from rows sorted by region, part and side."""
+    of, held = None, []
+    for batch in batches:
+        place = np.stack([batch.column(i).to_numpy() for i in range(3)], axis=1)
+        cuts = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(batch)]):
+            if a == b:
+                continue
+            if tuple(place[a, :2]) != of:
+                of, held = tuple(place[a, :2]), []
+            if place[a, 2] == 0:
+                held.append(batch.slice(a, b - a))
+            elif held:
+                yield of, held, batch.slice(a, b - a)
+
+
+def _across(sets: _Sets, unsettled: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between the groups of a region."""
+    percent = sets.percent
+    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    few = unsettled.where("outside").select("pivot", part.alias("part"), F.lit(0).alias("side"), "node", "label")
+    every = unsettled.select("pivot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(1).alias("side"), "node", "label")
+    members = few.union(every)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "side")
 
-    Documents of similar size have equally many reference sets, or one has twice
-    as many; then each two of them are taken together.
-    """
-    found, counts = np.zeros(len(sizes), bool), np.array([len(x) for x in overlaps])
-    for references in np.unique(counts):
-        among = np.flatnonzero((counts == references) | (counts == 2 * references))
-        shares = np.stack([np.frombuffer(overlaps[i], np.uint8).reshape(-1, references).sum(axis=0, dtype=np.int64) for i in among])
-        for place, i in enumerate(among):
-            both = sizes[i] + sizes[among]
-            fits = apart[i, among] & (100 * np.minimum(sizes[i], sizes[among]) >= percent * np.maximum(sizes[i], sizes[among]))
-            near = np.flatnonzero(fits)
-            least = np.abs(shares[near] - shares[place]).sum(axis=1)
-            found[i] |= (100 * (both[near] - least) >= percent * (both[near] + least)).any()
-    return found
-
-
-def _linked(sets: list[np.ndarray], apart: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs of sets are similar."""
-    sizes = np.array([len(s) for s in sets])
-    rows = np.repeat(np.arange(len(sets)), sizes)
-    _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = seen > 1
-    rows, column = rows[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
-    order = np.argsort(column, kind="stable")
-    rows, column = rows[order], column[order]
-    common = np.zeros((len(sets), len(sets)))
-    for at in range(0, int(shared.sum()), STRIP):
-        a, b = np.searchsorted(column, (at, at + STRIP))
-        held = np.zeros((len(sets), min(STRIP, int(shared.sum()) - at)), np.float32)
-        held[rows[a:b], column[a:b] - at] = 1
-        common += held @ held.T
-    return apart & (100 * common >= percent * (sizes[:, None] + sizes - common))
-
-
-def _apart(parts: np.ndarray) -> np.ndarray:
-    """Pairs to compare: those across two parts, or all if there is only one."""
-    across = parts[:, None] != parts
-    return across if across.any() else ~np.eye(len(parts), dtype=bool)
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (pivot, part), held, others in _met(batches):
+            node, label, size, overlaps = *(others.column(i).to_numpy() for i in (3, 4, 5)), _overlaps(others.column(6))
+            near, found = np.zeros(len(node), bool), []
+            for one in held:
+                for its_node, its_label, its_size, its_overlaps in zip(*(one.column(i).to_numpy() for i in (3, 4, 5)), _overlaps(one.column(6))):
+                    may = np.flatnonzero((label != its_label) & (100 * np.minimum(size, its_size) >= percent * np.maximum(size, its_size)))
+                    may = may[_possible(size[may], its_size, overlaps[may], its_overlaps, percent)]
+                    near[may] = True
+                    if len(may):
+                        found.append((0, its_node, its_label))
+            found += [(1, node[i], label[i]) for i in np.flatnonzero(near)]
+            side, node, label = np.array(found, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_pydict({"pivot": np.full(len(side), pivot), "part": np.full(len(side), part, np.int32), "side": side.astype(np.int32), "node": node, "label": label})
+
+    schema = "pivot long, part int, side int, node long, label long"
+    possible = dealt(members.join(sets.facts.select("node", "size", "overlaps"), "node").select("pivot", "part", "side", "node", "label", "size", "overlaps"))
+    possible = saved(possible.mapInArrow(screen, schema).distinct(), "possible-partners")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, held, others in _met(batches):
+            node, label, shingles = others.column(3).to_numpy(), others.column(4).to_numpy(), others.column(5)
+            sizes, values = np.diff(shingles.offsets.to_numpy()), shingles.flatten().to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            for one in held:
+                for its_node, its_label, its_set in zip(one.column(3).to_numpy(), one.column(4).to_numpy(), one.column(5)):
+                    its_set = its_set.values.to_numpy()
+                    common = np.add.reduceat(np.isin(values, its_set), starts, dtype=np.int64)
+                    linked = np.flatnonzero((label != its_label) & (100 * common >= percent * (sizes + len(its_set) - common)))
+                    linked = linked[np.unique(label[linked], return_index=True)[1]]
+                    yield pa.RecordBatch.from_pydict({"a": np.full(len(linked), its_node), "b": node[linked]})
+
+    rows = dealt(possible.join(sets.read(possible.select("node")), "node").select("pivot", "part", "side", "node", "label", "shingles"))
+    return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
 def similar_texts(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Documents with the hash of their n-gram set, and links ``a``, ``b`` between different sets.
-
-    The links are enough to connect every group, not all pairs in it.
-    """
+    """Documents with the hash of their n-gram set, and the ``component`` of each ``node`` that is linked with others."""
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("content"), "text")
     described = saved(_describe(docs, n, percent, shingle_counts(docs, n)), "shingle-sets")
-    keys = described.select(F.explode("keys").alias("key"), "node")
-    pivots = saved(keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").drop("last"), "pivots")
-    regions = saved(keys.join(pivots, "key").select("pivot", "node").distinct(), "regions")
-
-    # Region and parts of each member; it meets the members of its own part and of every other part.
-    parts = regions.groupBy("pivot").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    facts = described.groupBy("node").agg(F.min("size").alias("size"), F.min("overlaps").alias("overlaps"), F.min("content").alias("content"))
-    part, other = F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), F.col("other")
-    members = (
-        regions.join(saved(parts, "region-parts"), "pivot").select("pivot", "node", "parts", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("pivot", F.least("part", other).alias("low"), F.greatest("part", other).alias("high"), "node", "part")
-    )
-    member = F.struct("node", "part", "size", "overlaps")
-    groups = members.join(saved(facts, "set-facts"), "node").groupBy("pivot", "low", "high").agg(F.collect_list(member).alias("members"))
+    sets, regions = _Sets(docs, described, n, percent), _regions(described)
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept: dict[str, list[int]] = {"region": [], "node": [], "part": []}
-            for _, low, high, members in zip(*(c.to_pylist() for c in batch.columns)):
-                of = np.array([m["part"] for m in members])
-                near = _possible(np.array([m["size"] for m in members]), [m["overlaps"] for m in members], _apart(of), percent)
-                # Several pivots often have the same members left; such regions get the same name and are joined once.
-                left = sorted((members[i]["node"], int(of[i] == high != low)) for i in np.flatnonzero(near))
-                name = int(window_hashes(mix(np.array(left, np.int64).view(np.uint64).ravel()), 2 * len(left)).view(np.int64)[0]) if left else 0
-                kept["region"] += [name] * len(left)
-                kept["node"] += [node for node, _ in left]
-                kept["part"] += [part for _, part in left]
-            yield pa.RecordBatch.from_pydict(kept, pa.schema([("region", pa.int64()), ("node", pa.int64()), ("part", pa.int32())]))
-
-    possible = saved(groups.mapInArrow(screen, "region long, node long, part int").distinct(), "possible-partners")
-
-    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in text_slices(batch.column(1)):
-                sets = [s.tobytes() for s in shingle_sets(batch.column(1)[a:b], n)]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sets, pa.binary())], ["node", "shingles"])
+    nearest = regions.where("pivot != node").groupBy("node").agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("pivot"))
+    groups = components(sets.similar(nearest.select(F.col("node").alias("a"), F.col("pivot").alias("b"))))
+    unsettled, before = _unsettled(regions, groups, sets.facts), None
+    while True:
+        outside = unsettled.where("outside and parts > 1")
+        left = outside.count()
+        if not left or (before is not None and 2 * left > before):
+            break
+        before = left
+        pivots = outside.groupBy("pivot").agg(F.min(F.struct(F.xxhash64("node", F.lit(left)), "node", "label")).alias("new"))
+        pairs = outside.join(pivots, "pivot").where("label != new.label").select(F.col("node").alias("a"), F.col("new.node").alias("b"))
+        groups = _joined(groups, sets.similar(pairs.distinct()))
+        unsettled = _unsettled(unsettled, groups, sets.facts)
+    return described.select("doc_id", "content", "node", "size"), _joined(groups, _across(sets, unsettled))
 
-    wanted = saved(possible.select("node").distinct().join(facts, "node").select("node", "content"), "wanted-sets")
-    texts = docs.join(wanted, "content").select("node", "text").dropDuplicates(["node"])
-    sets = saved(texts.mapInArrow(read_sets, "node long, shingles binary"), "wanted-shingles")
-    groups = possible.join(sets, "node").groupBy("region").agg(F.collect_list(F.struct("node", "part", "shingles")).alias("members"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                members = batch.column(1)[at].as_py()
-                nodes, of = np.array([m["node"] for m in members]), np.array([m["part"] for m in members])
-                linked = _linked([np.frombuffer(m["shingles"], np.uint64) for m in members], _apart(of), percent)
-                label = np.arange(len(nodes))
-                while True:
-                    least = np.minimum(label, np.where(linked, label, len(nodes)).min(axis=1))
-                    if (least == label).all():
-                        break
-                    label = least
-                tied = label != np.arange(len(nodes))
-                yield pa.RecordBatch.from_pydict({"a": nodes[tied], "b": nodes[label[tied]]})
-
-    return described.select("doc_id", "content", "node", "size"), groups.mapInArrow(compare, "a long, b long")
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after adding ``links`` between their members."""
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
 
 def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``doc_id``, ``content``, ``size`` and ``group`` of each document; null groups for texts without words."""
-    described, links = similar_texts(docs, n, percent)
-    labelled = described.join(components(links), "node", "left")
+    described, groups = similar_texts(docs, n, percent)
+    labelled = described.join(groups, "node", "left")
     return saved(labelled.select("doc_id", "content", "size", F.coalesce("component", "node").alias("group")), "similar-groups")
 
 
