@@ -33,8 +33,8 @@ from tidepool.llm.wordhash import split_words, text_slices, whole_windows, windo
 
 #: N-gram counts are summed in so many slots; they only order the n-grams, so shared slots do no harm.
 SLOTS = 1 << 17
-#: Reference sets, which split all n-grams by hash.
-REFERENCES = 128
+#: Least number of reference sets, which split all n-grams by hash, and n-grams in each at most; a power of two.
+REFERENCES, PER_REFERENCE = 64, 8
 #: Documents outside a region's largest group, and n-grams in them, that all others are compared with in one task.
 PART, PART_SIZE = 256, 1 << 20
 
@@ -87,7 +87,8 @@ def _describe(docs: DataFrame, n: int, percent: int, counts: np.ndarray) -> Data
                 for s in shingle_sets(batch.column(2)[a:b], n):
                     sizes.append(len(s))
                     sets.append(int(window_hashes(s, len(s)).view(np.int64)[0]) if len(s) else None)
-                    shares = np.bincount((s % np.uint64(REFERENCES)).astype(np.int64), minlength=REFERENCES)
+                    references = max(REFERENCES, 1 << (len(s) // PER_REFERENCE).bit_length())
+                    shares = np.bincount((s % np.uint64(references)).astype(np.int64), minlength=references)
                     # Counts over 255 stop there, which can only lower the bound.
                     overlaps.append(np.minimum(shares, 255).astype(np.uint8).tobytes())
                     rare = np.lexsort((s, counts[_slot(s)]))[: len(s) + 1 + (-percent * len(s)) // 100] if len(s) else []
@@ -100,15 +101,33 @@ def _describe(docs: DataFrame, n: int, percent: int, counts: np.ndarray) -> Data
     return docs.mapInArrow(run, "doc_id long, content long, node long, size long, overlaps binary, keys array<long>")
 
 
-def _possible(size: np.ndarray, other_size: np.ndarray, overlaps: np.ndarray, other_overlaps: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs of sets may be similar, by their sizes and overlaps with the reference sets."""
-    least = np.abs(overlaps.astype(np.int16) - other_overlaps).sum(axis=1, dtype=np.int64)
-    least, both = np.maximum(least, np.abs(size - other_size)), size + other_size
-    return 100 * (both - least) >= percent * (both + least)
+def _folded(overlaps: np.ndarray, references: int) -> np.ndarray:
+    """Overlaps with fewer ``references``, each of several of the former ones."""
+    return overlaps.reshape(*overlaps.shape[:-1], -1, references).sum(axis=-2, dtype=np.int32)
 
 
-def _overlaps(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REFERENCES)
+class _Overlaps:
+    """Sizes of some sets and their overlaps with the reference sets, of which larger sets have more."""
+
+    def __init__(self, sizes: np.ndarray, overlaps: pa.Array):
+        self.sizes, self.rows = sizes, [np.frombuffer(x.as_buffer(), np.uint8) for x in overlaps]
+        counts = np.array([len(x) for x in self.rows], int)
+        self.alike = {int(k): np.flatnonzero(counts == k) for k in np.unique(counts)}
+        self.folded = {(k, k): np.stack([self.rows[i] for i in at]).astype(np.int32) for k, at in self.alike.items()}
+
+    def possible(self, size: int, overlaps: np.ndarray, percent: int) -> np.ndarray:
+        """Which of the sets may be similar to one more set."""
+        found = []
+        for count, at in self.alike.items():
+            references = min(count, len(overlaps))
+            fits = np.flatnonzero(100 * np.minimum(size, self.sizes[at]) >= percent * np.maximum(size, self.sizes[at]))
+            if len(fits):
+                if (count, references) not in self.folded:
+                    self.folded[count, references] = _folded(self.folded[count, count], references)
+                least = np.abs(self.folded[count, references][fits] - _folded(overlaps, references)).sum(axis=1)
+                both = size + self.sizes[at[fits]]
+                found.append(at[fits[100 * (both - least) >= percent * (both + least)]])
+        return np.sort(np.concatenate(found)) if found else np.empty(0, int)
 
 
 class _Sets:
@@ -130,8 +149,8 @@ class _Sets:
                     yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
         wanted = saved(self.facts.join(nodes.distinct(), "node", "leftsemi").select("node", "content"), "wanted-sets")
-        texts = self.docs.join(wanted, "content").select("node", "text")
-        return saved(texts.mapInArrow(run, "node long, shingles array<long>").dropDuplicates(["node"]), "wanted-shingles")
+        texts = self.docs.join(wanted, "content").select("node", "text").dropDuplicates(["node"])
+        return saved(texts.mapInArrow(run, "node long, shingles array<long>"), "wanted-shingles")
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """Those ``pairs`` ``a``, ``b`` that are similar."""
@@ -139,8 +158,12 @@ class _Sets:
 
         def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sizes = (batch.column(i).to_numpy() for i in (2, 3))
-                may = _possible(*sizes, _overlaps(batch.column(4)), _overlaps(batch.column(5)), percent)
+                may = np.zeros(len(batch), bool)
+                for i, (size, other_size, *overlaps) in enumerate(zip(*(batch.column(k).to_numpy() for k in (2, 3)), *batch.columns[4:])):
+                    one, other = (np.frombuffer(x.as_buffer(), np.uint8) for x in overlaps)
+                    references, both = min(len(one), len(other)), size + other_size
+                    least = np.abs(_folded(one, references) - _folded(other, references)).sum()
+                    may[i] = 100 * (both - least) >= percent * (both + least)
                 yield batch.select(["a", "b"]).filter(pa.array(may))
 
         one, other = (self.facts.select(F.col("node").alias(x), F.col("size").alias(f"{x}_size"), F.col("overlaps").alias(f"{x}_overlaps")) for x in "ab")
@@ -200,12 +223,12 @@ def _across(sets: _Sets, unsettled: DataFrame) -> DataFrame:
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (pivot, part), held, others in _met(batches):
-            node, label, size, overlaps = *(others.column(i).to_numpy() for i in (3, 4, 5)), _overlaps(others.column(6))
+            node, label, sketches = others.column(3).to_numpy(), others.column(4).to_numpy(), _Overlaps(others.column(5).to_numpy(), others.column(6))
             near, found = np.zeros(len(node), bool), []
             for one in held:
-                for its_node, its_label, its_size, its_overlaps in zip(*(one.column(i).to_numpy() for i in (3, 4, 5)), _overlaps(one.column(6))):
-                    may = np.flatnonzero((label != its_label) & (100 * np.minimum(size, its_size) >= percent * np.maximum(size, its_size)))
-                    may = may[_possible(size[may], its_size, overlaps[may], its_overlaps, percent)]
+                for its_node, its_label, its_size, its_overlaps in zip(*(one.column(i).to_numpy() for i in (3, 4, 5)), one.column(6)):
+                    may = sketches.possible(its_size, np.frombuffer(its_overlaps.as_buffer(), np.uint8), percent)
+                    may = may[label[may] != its_label]
                     near[may] = True
                     if len(may):
                         found.append((0, its_node, its_label))
@@ -218,7 +241,16 @@ def _across(sets: _Sets, unsettled: DataFrame) -> DataFrame:
     possible = saved(possible.mapInArrow(screen, schema).distinct(), "possible-partners")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, held, others in _met(batches):
+        part, group = None, {}
+
+        def top(x: int) -> int:
+            while x in group:
+                x = group[x]
+            return x
+
+        for of, held, others in _met(batches):
+            if of != part:
+                part, group = of, {}
             node, label, shingles = others.column(3).to_numpy(), others.column(4).to_numpy(), others.column(5)
             sizes, values = np.diff(shingles.offsets.to_numpy()), shingles.flatten().to_numpy()
             starts = np.cumsum(sizes) - sizes
@@ -227,8 +259,14 @@ def _across(sets: _Sets, unsettled: DataFrame) -> DataFrame:
                     its_set = its_set.values.to_numpy()
                     common = np.add.reduceat(np.isin(values, its_set), starts, dtype=np.int64)
                     linked = np.flatnonzero((label != its_label) & (100 * common >= percent * (sizes + len(its_set) - common)))
-                    linked = linked[np.unique(label[linked], return_index=True)[1]]
-                    yield pa.RecordBatch.from_pydict({"a": np.full(len(linked), its_node), "b": node[linked]})
+                    joining = []
+                    for i in linked[np.unique(label[linked], return_index=True)[1]]:
+                        # A link between groups that others join already says nothing new.
+                        one_top, other_top = top(int(its_label)), top(int(label[i]))
+                        if one_top != other_top:
+                            group[one_top] = other_top
+                            joining.append(node[i])
+                    yield pa.RecordBatch.from_pydict({"a": np.full(len(joining), its_node), "b": np.array(joining, np.int64)})
 
     rows = dealt(possible.join(sets.read(possible.select("node")), "node").select("pivot", "part", "side", "node", "label", "shingles"))
     return rows.mapInArrow(compare, "a long, b long").distinct()
