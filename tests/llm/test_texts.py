@@ -116,6 +116,21 @@ def test_neighbours_match_brute_force(spark, monkeypatch):
     assert neighbours.top_k(vectors.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_neighbours_send_single_vectors_to_tasks(spark, monkeypatch):
+    # Spark hands thousands of rows to a task at once, so a row must not hold a block of vectors.
+    sizes = spark.sparkContext.accumulator(0)
+    plain = neighbours._matrix
+
+    def matrix(batch):
+        sizes.add(int(batch.nbytes > 100 * len(batch) + 1000))
+        return plain(batch)
+
+    monkeypatch.setattr(neighbours, "_matrix", matrix)
+    vectors = spark.range(3000).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7 - 3.0, F.col("id") % 5 - 2.0).alias("embedding"))
+    assert neighbours.top_k(vectors, F.col("vec_id") % 100 == 0).count() == 150
+    assert sizes.value == 0
+
+
 def test_licenses_by_notice_and_folder(spark):
     rows = [
         (1, 7, "LICENSE-MIT", "The MIT License\r\n\r\nPermission is hereby granted"), (2, 7, "a/b/c/x.py", "code"), (3, 7, "a/copying.txt", "All rights reserved."),

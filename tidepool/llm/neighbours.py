@@ -1,68 +1,61 @@
 """Exact top-k inner products by adding up weighted postings, dimension by dimension.
 
-Candidates are packed into blocks that hold one posting array per dimension.
-Every block of queries meets every block of candidates once; there each query's
-weights are added into a dense array of scores, its best candidates are picked,
-and the picks of all blocks are merged.
+Every group of queries meets every part of the candidates in one task. Candidates
+pass through it in batches that hold one posting array per dimension; there each
+query's weights are added into a dense array of scores, its best candidates are
+picked, and the picks of all batches are merged. A row holds one vector, so no
+batch grows with the tables.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a block of candidates and queries in a block of queries.
-CANDIDATES, QUERIES = 8192, 256
+#: About as many vectors meet in one cell: candidates of one part and queries of one group.
+CANDIDATES, QUERIES = 8192, 8192
 
 
-def _blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Pack rows of ``vec_id`` and ``weights`` into rows of (``name``, ids, matrix) of at most ``size`` vectors."""
+def _matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, and the weights by dimension and vector, of rows of ``vec_id`` and ``weights``."""
+    vectors = batch.column("weights")
+    n = pc.list_value_length(vectors).to_numpy(zero_copy_only=False).astype(np.int64)
+    dense = np.zeros((len(batch), int(n.max(initial=0))), np.int64)
+    dense[np.arange(dense.shape[1]) < n[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return batch.column("vec_id").to_numpy(zero_copy_only=False).astype(np.int64), np.ascontiguousarray(dense.T)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), size):
-                part = batch.slice(at, size)
-                vectors = part.column(1)
-                n = pc.list_value_length(vectors).to_numpy(zero_copy_only=False).astype(np.int64)
-                dense = np.zeros((len(part), int(n.max(initial=0))), np.int64)
-                dense[np.arange(dense.shape[1]) < n[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
-                ids = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({f"{name}_ids": [ids.tobytes()], f"{name}_weights": [dense.T.tobytes()]})
-
-    return rows.mapInArrow(run, f"{name}_ids binary, {name}_weights binary")
-
-
-def _matrix(ids: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Ids, and the weights by dimension and vector."""
-    ids = np.frombuffer(ids, np.int64)
-    return ids, np.frombuffer(weights, np.int64).reshape(-1, len(ids))
 
-
-def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, postings: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` best candidates of each query in one block, by score and then by smaller id."""
-    found = []
+def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, postings: np.ndarray, k: int) -> pa.RecordBatch:
+    """The ``k`` best candidates of each query in one batch, by score and then by smaller id."""
     order = np.argsort(ids, kind="stable")
-    ids, postings = ids[order], postings[:, order]
-    for query_id, weights in zip(query_ids, queries.T):
-        scores = np.zeros(len(ids), np.int64)
+    ids, postings = ids[order], np.take(postings, order, axis=1)
+    # The narrowest numbers that hold every sum: they pass through the processor's caches soonest.
+    reach = int(np.abs(queries).max(initial=0)) * int(np.abs(postings).max(initial=0)) * len(postings)
+    exact = np.int32 if reach < np.iinfo(np.int32).max else np.int64
+    queries, postings, product = queries.astype(exact), postings.astype(exact), np.empty(len(ids), exact)
+    own = zip(np.searchsorted(ids, query_ids), np.searchsorted(ids, query_ids, "right"))
+    picks, best = [], []
+    for weights, (first, last) in zip(queries.T, own):
+        scores = np.zeros(len(ids), exact)
         for term in np.flatnonzero(weights[: len(postings)]):
-            scores += weights[term] * postings[term]
-        others = np.flatnonzero(ids != query_id)
-        scores = scores[others]
-        if len(others) > k:
+            scores += np.multiply(postings[term], weights[term], out=product)
+        pick = np.arange(len(ids))
+        if len(ids) > k + last - first:
+            scores[first:last] = np.iinfo(exact).min
             least = np.partition(scores, len(scores) - k)[len(scores) - k]
             above, level = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
             pick = np.concatenate((above, level[: k - len(above)]))
-        else:
-            pick = np.arange(len(others))
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[others[pick]], "score": scores[pick]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+        pick = pick[(pick < first) | (pick >= last)]
+        picks.append(ids[pick])
+        best.append(scores[pick])
+    asked = np.repeat(query_ids, [len(pick) for pick in picks])
+    return pa.RecordBatch.from_pydict({"query_id": asked, "vec_id": np.concatenate(picks), "score": np.concatenate(best).astype(np.int64)})
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
@@ -82,20 +75,30 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
         .select(F.col("vec_id").cast("long"), F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("weights"))
         .dropDuplicates()
     )
-    spark = vectors.sparkSession
-    candidates = _blocks(rows, CANDIDATES, "candidate")
-    queries = _blocks(rows.where(is_query), QUERIES, "query")
-    # Each block of queries is sent once to every part; parts share out the blocks of candidates.
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    candidates = candidates.withColumn("part", F.pmod(F.xxhash64("candidate_ids"), F.lit(parts)).cast("int"))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                yield _best(*_matrix(row.query_ids, row.query_weights), *_matrix(row.candidate_ids, row.candidate_weights), k)
+    # Only ids are read to size the grid: parts of candidates by groups of queries.
+    sizes = vectors.agg(F.count("vec_id").alias("candidates"), F.count_if(is_query).alias("queries")).first()
+    parts, groups = (max(1, math.ceil(n / size)) for n, size in ((sizes["candidates"], CANDIDATES), (sizes["queries"], QUERIES)))
+    place = F.xxhash64("vec_id")
+    part, group = F.pmod(place, F.lit(parts)), F.pmod(place, F.lit(groups))
+    queries = rows.where(is_query).select("vec_id", "weights", F.lit(0).alias("side"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), group.alias("group"))
+    candidates = rows.select("vec_id", "weights", F.lit(1).alias("side"), part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    cells = queries.unionByName(candidates).select("vec_id", "weights", "side", (F.col("part") * groups + F.col("group")).cast("int").alias("cell"))
+    # Each cell is one task; its queries come first and stay, its candidates pass by.
+    cells = cells.repartitionById(parts * groups, F.col("cell")).sortWithinPartitions("side")
 
-    picks = candidates.join(queries, "part").drop("part").mapInPandas(run, "query_id long, vec_id long, score long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = []
+        for batch in batches:
+            is_candidate = pc.equal(batch.column("side"), 1)
+            asked.append(batch.filter(pc.invert(is_candidate)))
+            passing = batch.filter(is_candidate)
+            if len(passing):
+                asked = [some for some in asked if len(some)]
+                ids, postings = _matrix(passing)
+                for some in asked:
+                    yield _best(*_matrix(some), ids, postings, k)
+
+    picks = cells.mapInArrow(run, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return picks.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
