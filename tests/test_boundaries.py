@@ -5,6 +5,8 @@ All rows here are made up for the tests.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import strict_whole
@@ -194,3 +196,17 @@ def test_user_aggregate_merges_partitions_and_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want = [tuple(r) for r in df.groupBy("k").count().collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_top_keys_of_windows_match_counting(spark, monkeypatch):
+    from tidepool.operators import topn
+
+    monkeypatch.setattr(topn, "KEYS_AT_ONCE", 2)
+    rows = [(None if i % 7 == 0 else f"k{i * i % 5}", i % 2, 3 * i - 40) for i in range(60)] + [("k1", 1, 10_000)]
+    got = topn.windowed_top_n(spark.createDataFrame(rows, "a string, b long, ts long"), ["a", "b"], "ts", 25, 10, 2, "n").collect()
+    expected = []
+    for start in range(-70, 10_010, 10):
+        counts = Counter((a, b) for a, b, ts in rows if start <= ts < start + 25)
+        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0][0] is not None, kv[0][0] or "", kv[0][1]))[:2]
+        expected += [(start + 25, rank, a, b, n) for rank, ((a, b), n) in enumerate(best, 1)]
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
