@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators import aggregates, alerts, windows
+from tidepool.operators import aggregates, alerts, topn, windows
 from tidepool.streaming import jobs
 
 READINGS = "id string, ts bigint, vc double, seq bigint"
@@ -183,3 +183,44 @@ def test_side_output_writer_keeps_every_row_on_main(spark):
                        f"{base}/checkpoint")
     assert spark.read.parquet(main).count() == len(data)
     assert spark.read.parquet(side).count() == sum(1 for r in data if r[2] is not None and r[2] > 30)
+
+
+def test_keys_share_python_calls(spark):
+    # One call for each key would take minutes where keys are many.
+    calls = spark.sparkContext.accumulator(0)
+
+    def step(new, kept, now):
+        calls.add(1)
+        return new.assign(n=1)[["key", "n"]], new.iloc[:0], None
+
+    data = [(i if i else None, "ip", "fail", 1000 + i, i) for i in range(3000)]
+
+    def build(s):
+        events = jobs.event_time(s).withWatermark("event_time", "1 hour").select("user_id", "event_time")
+        return jobs.keyed_steps(events, ["user_id"], step, "n long")
+
+    got = replay(spark, data, LOGINS, build)
+    assert rows(got, "user_id") == sorted(((r[0],) for r in data), key=repr)
+    assert calls.value <= 2 * jobs.KEY_GROUPS
+
+
+def test_click_cap_stream_equals_batch(spark):
+    clicks = "user_id bigint, ad_id bigint, ts bigint, seq bigint"
+    data = [(None if i % 5 == 0 else i % 2, 7, 86_000 + 40 * i, i) for i in range(40)]
+    got = replay(spark, data, clicks, lambda s: jobs.click_cap_stream(s, cap=3))
+    want = alerts.click_cap(spark.createDataFrame(data, clicks), cap=3)
+    cols = ("user_id", "ad_id", "day_start", "n", "seq", "action")
+    assert rows(got, *cols) == rows(want, *cols)
+
+
+def test_windows_are_ranked_once_from_panes(spark):
+    views = "item_id bigint, ts bigint, seq bigint"
+    data = [(i * i % 4, 100 * i, i) for i in range(60)] + [(9, 90_000, 60), (9, 900_000, 61)]
+    base = tempfile.mkdtemp(prefix="tidepool-stream-test-")
+    for part in (data[:30], data[30:50], data[50:]):
+        spark.createDataFrame(part, views).write.mode("append").parquet(f"{base}/source")
+        panes = jobs.key_pane_counts_stream(jobs.file_stream(spark, f"{base}/source", views), ["item_id"], count="pv", delay="10 minutes")
+        jobs.run_available(panes, jobs.rank_closed_windows(2, f"{base}/sink", f"{base}/panes"), f"{base}/checkpoint")
+    want = topn.windowed_top_n(spark.createDataFrame(data[:60], views), ["item_id"], "ts", 3600, 300, 2, "pv")
+    cols = ("window_end", "rank", "item_id", "pv")
+    assert rows(spark.read.parquet(f"{base}/sink").where("item_id < 9"), *cols) == rows(want, *cols)
