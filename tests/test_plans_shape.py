@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidepool.operators.scan import Prefix, plan_buckets, prefix_scan
-from tidepool.plans import sequences, traffic
+from tidepool.plans import sequences, traffic, visitors
 
 
 def plan(df) -> str:
@@ -52,3 +52,9 @@ def test_far_off_value_does_not_widen_buckets(spark):
     rows = spark.range(5000).union(spark.range(10**12, 10**12 + 1))
     buckets = plan_buckets(rows, "id", rows_per_bucket=500)
     assert rows.groupBy(buckets.expr()).count().agg(F.max("count")).first()[0] <= 600
+
+
+def test_visits_shuffle_rows_by_seq_and_by_user_only(spark, data_root, monkeypatch):
+    monkeypatch.setattr(visitors, "write_table", lambda visits, name, path: visits)
+    text = plan(visitors.visitor_sessions(spark, f"{data_root}/sf0.001"))
+    assert text.count("Exchange hashpartitioning") == 2 and "SinglePartition" not in text

@@ -15,6 +15,7 @@ from tidepool.plans import sensors, visitors
 @pytest.mark.parametrize("job, sql", [(visitors.ad_purchase_attribution, visitors.AD_PURCHASE_ATTRIBUTION_SQL), (visitors.visitor_sessions, visitors.VISITOR_SESSIONS_SQL)])
 def test_values_cross_the_buckets_of_a_busy_user(spark, data_root, monkeypatch, job, sql):
     monkeypatch.setattr(visitors, "plan_buckets", partial(scan.plan_buckets, rows_per_bucket=40))
+    monkeypatch.setattr(visitors, "BUSY_ROWS", 75)
     base = f"{data_root}/sf0.001"
     assert spark_rows(job(spark, base)) == sql_rows(views(base), sql)
 

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import DAY
-from tidepool.operators.scan import Prefix, plan_buckets, prefix_scan
+from tidepool.operators.scan import ROWS_PER_BUCKET, Prefix, plan_buckets, prefix_scan
 from tidepool.sources.tables import read_table, write_table
 
+#: A user with more rows has them spread over tasks.
+BUSY_ROWS = ROWS_PER_BUCKET
+
 
 def ad_purchase_attribution(spark: SparkSession, base_dir: str, within: int = DAY, out: str | None = None) -> DataFrame:
     """Each purchase with the ad that its buyer clicked last in the ``within`` seconds before, or nulls.
@@ -52,22 +55,32 @@ SELECT seq, user_id, item_id, buy_ts, ad_id, click_ts FROM pairs WHERE n = 1
 def visitor_sessions(spark: SparkSession, base_dir: str, gap: int = 1800, out: str | None = None) -> DataFrame:
     """The visits of each user, ended by more than ``gap`` seconds without activity.
 
-    Every row gets the start of its visit by two running values per user, both of which
-    cross the time buckets that a busy user's rows are spread over.
+    A user's rows are shuffled once, to the task that finds and sums up the visits. Only the rows of users with more
+    than ``BUSY_ROWS`` are spread over time buckets, with two running values per user that cross them.
     """
-    rows = read_table(spark, base_dir, "user_behavior")
-    buckets = plan_buckets(rows, "ts")
-    rows = rows.dropDuplicates(["seq"])
-    before = prefix_scan(rows, ["user_id"], ["ts", "seq"], [Prefix("before", "last", F.col("ts"), inclusive=False)], buckets)
+    log = read_table(spark, base_dir, "user_behavior")
+    # At most one user in ``BUSY_ROWS`` rows.
+    busy = [r["user_id"] for r in log.groupBy("user_id").count().where(F.col("count") > BUSY_ROWS).collect() if r["user_id"] is not None]
+    behavior = F.col("behavior")
+    rows = log.select("user_id", "item_id", "ts", "seq", (behavior == "pv").alias("view"), (behavior == "buy").alias("buy")).dropDuplicates(["seq"])
     start = F.when(F.col("before").isNull() | (F.col("ts") - F.col("before") > gap), F.col("ts"))
-    visits = prefix_scan(before, ["user_id"], ["ts", "seq"], [Prefix("visit_start", "max", start)], buckets)
     order = F.struct("ts", "seq")
-    return write_table(
-        visits.groupBy("user_id", "visit_start").agg(
-            F.max("ts").alias("visit_end"), F.count("*").alias("events"),
-            F.count_if(F.col("behavior") == "pv").alias("views"), F.count_if(F.col("behavior") == "buy").alias("buys"),
+
+    def summed(visits: DataFrame) -> DataFrame:
+        return visits.groupBy("user_id", "visit_start").agg(
+            F.max("ts").alias("visit_end"), F.count("*").alias("events"), F.count_if("view").alias("views"), F.count_if("buy").alias("buys"),
             F.count_distinct("item_id").alias("items"), F.min_by("item_id", order).alias("entry_item"), F.max_by("item_id", order).alias("exit_item"),
-        ), "visitor_sessions", out)
+        )
+
+    is_busy = F.coalesce(F.col("user_id").isin(busy), F.lit(False))
+    line = Window.partitionBy("user_id").orderBy("ts", "seq")
+    before = rows.where(~is_busy).withColumn("before", F.lag("ts").over(line))
+    visits = summed(before.withColumn("visit_start", F.max(start).over(line.rowsBetween(Window.unboundedPreceding, 0))))
+    if busy:
+        buckets = plan_buckets(log.where(is_busy), "ts")
+        before = prefix_scan(rows.where(is_busy), ["user_id"], ["ts", "seq"], [Prefix("before", "last", F.col("ts"), inclusive=False)], buckets)
+        visits = visits.union(summed(prefix_scan(before, ["user_id"], ["ts", "seq"], [Prefix("visit_start", "max", start)], buckets)))
+    return write_table(visits, "visitor_sessions", out)
 
 
 VISITOR_SESSIONS_SQL = """
