@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tidepool.operators import patterns
 from tidepool.operators.scan import Prefix, plan_buckets, prefix_scan
 from tidepool.plans import sequences, traffic, visitors
 
@@ -58,3 +59,12 @@ def test_visits_shuffle_rows_by_seq_and_by_user_only(spark, data_root, monkeypat
     monkeypatch.setattr(visitors, "write_table", lambda visits, name, path: visits)
     text = plan(visitors.visitor_sessions(spark, f"{data_root}/sf0.001"))
     assert text.count("Exchange hashpartitioning") == 2 and "SinglePartition" not in text
+
+
+def test_pairs_of_later_rows_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "A_BLOCK", 7)
+    is_b = F.col("id") % 3 == 0
+    rows = spark.range(600).select(F.when(is_b, "b").otherwise("a").alias("id"), F.col("id").alias("ts"), F.col("id").alias("seq"))
+    pairs = patterns.pattern_followed_by_any(rows, F.col("id") == "a", F.col("id") == "b").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.a_seq, r.b_seq) for r in pairs) == [(a, b) for a in range(600) if a % 3 for b in range(a + 1, 600) if b % 3 == 0]
+    assert len({r.task for r in pairs}) > 1
