@@ -149,6 +149,18 @@ def test_licenses_by_notice_and_folder(spark):
     assert licenses.scan_licenses(files.limit(0)).count() == 0
 
 
+def test_passages_are_compared_with_names_by_cosine(spark):
+    passages = ["mit license", "license mit", "mit mit license", "rare license"]
+    scores = {(r.passage, r.template): r.score for r in licenses.similar_templates(spark.createDataFrame([(p,) for p in passages], "passage string")).collect()}
+    count, names = len(licenses.TEMPLATES), [name.split() for _, name in licenses.TEMPLATES]
+    mit, word, rare = (math.log((count + 1) / (sum(term in name for name in names) + 1)) + 1 for term in ("mit", "license", "rare"))
+    length = math.hypot(mit, word)
+    assert scores["mit license", "mit license"] == pytest.approx(1) == scores["license mit", "mit license"]
+    assert scores["mit mit license", "mit license"] == pytest.approx((2 * mit * mit + word * word) / math.hypot(2 * mit, word) / length)
+    assert scores["rare license", "mit license"] == pytest.approx(word * word / math.hypot(rare, word) / length)
+    assert ("rare license", "mit") not in scores
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_license_scan_equals_its_sql(spark, data_root, folder):
     con = duckdb.connect()
