@@ -149,6 +149,21 @@ def test_licenses_by_notice_and_folder(spark):
     assert licenses.scan_licenses(files.limit(0)).count() == 0
 
 
+def test_page_texts_are_not_shuffled(spark, monkeypatch):
+    rows = [(i, f"http://made-up.test/{i}", f"<div>Menu</div><div>Page {i}</div>") for i in range(20)] + [(None, None, "<p>No host</p>")]
+    made_up = spark.createDataFrame(rows, "page_id long, url string, html string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, join in ((pages.MOST_SENT, "BroadcastHashJoin"), (0, "SortMergeJoin")):
+            monkeypatch.setattr(pages, "MOST_SENT", most)
+            found = pages.main_text(made_up)
+            assert join in found._jdf.queryExecution().executedPlan().toString()
+            assert {r.page_id: r.text for r in found.collect()} == {i: f"Page {i}" for i in range(20)} | {None: "No host"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_passages_are_compared_with_names_by_cosine(spark):
     passages = ["mit license", "license mit", "mit mit license", "rare license"]
     scores = {(r.passage, r.template): r.score for r in licenses.similar_templates(spark.createDataFrame([(p,) for p in passages], "passage string")).collect()}

@@ -22,6 +22,8 @@ from tidepool.llm.store import saved
 #: An element is part of the template if so many pages of its host with different main texts have it, and such a share of all those.
 MANY_PAGES = 5
 TEMPLATE_SHARE = 0.2
+#: Up to so many template elements of all hosts, every task gets them all.
+MOST_SENT = 4_000_000
 #: Elements without closing tags, elements that never hold main text, and parts of a page by role.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head title script style noscript template iframe svg form button select textarea object canvas dialog".split())
@@ -170,34 +172,38 @@ def main_text(pages: DataFrame, many: int = MANY_PAGES, share: float = TEMPLATE_
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                read = [read_page(html or "") for html in part.column(3).to_pylist()]
+                read = [read_page(html or "") for html in part.column(2).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *part.columns[:3],
+                        *part.columns[:2],
                         pa.array([xxhash.xxh3_64("\n".join(t for t, _ in blocks).encode("utf-8", "replace")).intdigest() - (1 << 63) for _, blocks in read]),
                         pa.array([hashes for hashes, _ in read], pa.list_(pa.int64())),
                         pa.array([[{"text": t, "inside": i} for t, i in blocks] for _, blocks in read], pa.list_(block)),
                     ],
-                    ["row", "page_id", "url", "main", "elements", "blocks"],
+                    ["page_id", "url", "main", "elements", "blocks"],
                 )
 
     block = pa.struct([("text", pa.string()), ("inside", pa.list_(pa.int32()))])
-    schema = "row long, page_id long, url string, main long, elements array<long>, blocks array<struct<text:string,inside:array<int>>>"
-    columns = F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", "html"
+    schema = "page_id long, url string, main long, elements array<long>, blocks array<struct<text:string,inside:array<int>>>"
+    columns = F.col("page_id").cast("long"), "url", "html"
     read = saved(pages.select(*columns).mapInArrow(run, schema), "page-blocks")
 
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    found = read.select("row", host.alias("host"), "main", F.explode(F.array_distinct("elements")).alias("element"))
+    found = read.select(host.alias("host"), "main", F.explode(F.array_distinct("elements")).alias("element"))
     # Copies of one article are one page here, so a repeated article is no template.
     often = found.select("host", "element", "main").distinct().groupBy("host", "element").count().where(F.col("count") >= many)
     hosts = read.select(host.alias("host"), "main").distinct().groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= many)
     template = saved(often.join(hosts, "host").where(F.col("count") >= share * F.col("pages")).select("host", "element"), "page-templates")
-    deleted = found.join(template, ["host", "element"]).groupBy("row").agg(F.collect_list("element").alias("deleted"))
+    # Sent to the pages, so that their texts need no shuffle.
+    templates = template.groupBy("host").agg(F.collect_list("element").alias("template"))
+    if template.count() <= MOST_SENT:
+        templates = F.broadcast(templates)
+    cleaned = read.withColumn("host", host).join(templates, "host", "left").withColumn("deleted", F.array_intersect("elements", "template"))
     kept = F.filter(
         "blocks", lambda b: ~F.exists(b["inside"], lambda i: F.array_contains(F.coalesce("deleted", F.array().cast("array<long>")), F.get("elements", i)))
     )
     text = F.array_join(F.transform(kept, lambda b: b["text"]), " ")
-    return read.join(deleted, "row", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return cleaned.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
