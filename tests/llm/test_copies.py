@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,28 @@ def test_groups_match_brute_force(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({group[i] for i in sets})
 
 
+@pytest.mark.parametrize("percent", [60, 70, 80, 85])
+def test_similar_sets_have_a_key_in_common(percent):
+    luck = np.random.default_rng(percent)
+    for size in [*range(1, 40), 63, 64, 120, 700]:
+        one = luck.integers(0, 2**64, size, np.uint64)
+        for taken in range(size + 1):
+            # Drop and replace as many n-grams as similar sets allow.
+            new = (100 * taken - percent * size) // percent
+            if new >= 0:
+                other = np.concatenate([one[:taken], luck.integers(0, 2**64, new, np.uint64)])
+                assert np.intersect1d(jaccard.part_keys(np.sort(one), percent), jaccard.part_keys(np.sort(other), percent)).size
+
+
+def test_unlike_texts_share_no_region(spark):
+    # Each made-up text has one sentence in common with the next; the rest is its own.
+    def text(i: int) -> str:
+        return " ".join([f"s{i}_{k}" for k in range(12)] + [f"own{i}_{k}" for k in range(200)] + [f"s{i + 1}_{k}" for k in range(12)])
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(40)] + [(40, text(0) + " end")], "doc_id long, text string")
+    assert jaccard._regions(docs, 4, 85).count() == 2
+
+
 def test_large_regions_are_split_without_loss(docs, monkeypatch):
     whole = sorted(jaccard.group_similar(docs, 2, 70).collect())
     monkeypatch.setattr(jaccard, "PART", 2)

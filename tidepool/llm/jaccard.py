@@ -2,9 +2,10 @@
 
 The Jaccard distance is a metric, so documents can be compared by region:
 
-1. Of each set the n-grams that are rarest in the corpus are its keys, so many
-   that two similar sets must share one. The first document of each key is a
-   pivot; its region is all documents that share a key with it.
+1. Sets are cut into parts by the hash of their n-grams, into more parts than two
+   similar sets have differences, so that one part at least is the same in both.
+   Parts are the keys of a set. The first document of each key is a pivot; its
+   region is all documents that share a key with it.
 2. Each document is compared with its nearest pivot, the one with most keys in
    common. Documents within the limit are linked to it, and groups of copies
    become one group each by work in proportion to their members.
@@ -24,19 +25,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
+from tidepool.llm.marks import marked, marks, slot
 from tidepool.llm.store import saved
-from tidepool.llm.wordhash import split_words, text_slices, whole_windows, window_hashes
+from tidepool.llm.wordhash import mix, split_words, text_slices, whole_windows, window_hashes
 
-#: N-gram counts are summed in so many slots; they only order the n-grams, so shared slots do no harm.
-SLOTS = 1 << 17
 #: Least number of reference sets, which split all n-grams by hash, and n-grams in each at most; a power of two.
 REFERENCES, PER_REFERENCE = 64, 8
 #: Documents outside a region's largest group, and n-grams in them, that all others are compared with in one task.
 PART, PART_SIZE = 256, 1 << 20
+#: Least percentage for which sets are cut into parts; sets that may differ more have too few n-grams to fill them.
+LEAST_IN_PARTS = 70
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -55,50 +57,63 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
         yield window_hashes(words.hashes[a:b], int(b - a)) if 0 < b - a < n else hashes[begin[row] : begin[row + 1]]
 
 
-def _slot(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(40)).astype(np.int64) % SLOTS
+def _differences(size: int, other: int, percent: int) -> int:
+    """The most n-grams that two similar sets of these sizes do not have in common."""
+    return (100 - percent) * (size + other) // (100 + percent)
 
 
-def shingle_counts(docs: DataFrame, n: int) -> np.ndarray:
-    """How many documents' n-grams fall into each slot, over all documents."""
+def part_keys(s: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of the sorted set ``s``; any similar set has one of them at least.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for a, b in text_slices(batch.column(0)):
-                for found in shingle_sets(batch.column(0)[a:b], n):
-                    np.add.at(sums, _slot(found), 1)
-        used = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_pydict({"slot": used.astype(np.int32), "n": sums[used]})
-
-    total = docs.select("text").mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(SLOTS, np.int64)
-    counts[total["slot"].to_numpy(int)] = total["n"].to_numpy(int)
-    return counts
-
-
-def _describe(docs: DataFrame, n: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Each document's set: a hash of it, its size, its overlaps with the reference sets, and its keys."""
+    Sets of about one size, up to a power of two, are cut alike. Small sets are cut a second time like the larger ones
+    that they may be similar to. The larger parts are taken, as few unlike sets have them in common: of ``d`` differences
+    each can spoil one part, so ``d + 1`` parts are enough. A set that fills fewer is cut again in another way, and so is
+    any set similar to it that fills fewer too.
+    """
+    largest = 100 * len(s) // percent
+    if percent < LEAST_IN_PARTS:
+        return s[: len(s) + 1 + (-percent * len(s)) // 100]
+    found = []
+    for level in range(len(s).bit_length(), largest.bit_length() + 1):
+        top = (1 << level) - 1
+        parts, needed = 2 + 5 * _differences(top, top, percent) // 4, 1 + _differences(len(s), min(top, largest), percent)
+        filled, way = 0, 0
+        while filled < needed:
+            way += 1
+            cut = mix(np.array([level << 32 | way], np.uint64))
+            part = (mix(s ^ cut) % np.uint64(parts)).astype(np.int64)
+            sizes, sums = np.bincount(part, minlength=parts), np.zeros(parts, np.uint64)
+            np.add.at(sums, part, s)
+            filled = np.count_nonzero(sizes)
+            taken = np.argsort(-sizes, kind="stable")[: min(needed, filled)]
+            found.append(mix(sums[taken] ^ mix(cut + taken.astype(np.uint64))))
+    return np.concatenate(found)
+
+
+def _set_hash(s: np.ndarray) -> int:
+    return int(window_hashes(s, len(s)).view(np.int64)[0])
+
+
+def _describe(docs: DataFrame, n: int) -> DataFrame:
+    """Each document's set: a hash of it, its size, and its overlaps with the reference sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch.column(2)):
-                sets, sizes, overlaps, keys = [], [], [], []
+                sets, sizes, overlaps = [], [], []
                 for s in shingle_sets(batch.column(2)[a:b], n):
                     sizes.append(len(s))
-                    sets.append(int(window_hashes(s, len(s)).view(np.int64)[0]) if len(s) else None)
+                    sets.append(_set_hash(s) if len(s) else None)
                     references = max(REFERENCES, 1 << (len(s) // PER_REFERENCE).bit_length())
                     shares = np.bincount((s % np.uint64(references)).astype(np.int64), minlength=references)
                     # Counts over 255 stop there, which can only lower the bound.
                     overlaps.append(np.minimum(shares, 255).astype(np.uint8).tobytes())
-                    rare = np.lexsort((s, counts[_slot(s)]))[: len(s) + 1 + (-percent * len(s)) // 100] if len(s) else []
-                    keys.append(s[rare].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [*(c[a:b] for c in batch.columns[:2]), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(overlaps, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "content", "node", "size", "overlaps", "keys"],
+                    [*(c[a:b] for c in batch.columns[:2]), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(overlaps, pa.binary())],
+                    ["doc_id", "content", "node", "size", "overlaps"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, content long, node long, size long, overlaps binary, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, content long, node long, size long, overlaps binary")
 
 
 def _folded(overlaps: np.ndarray, references: int) -> np.ndarray:
@@ -139,18 +154,20 @@ class _Sets:
         self.facts = saved(facts.select("node", "fact.*"), "set-facts")
 
     def read(self, nodes: DataFrame) -> DataFrame:
-        """``node`` and ``shingles`` of the wanted ``nodes``, from their texts."""
-        n = self.n
+        """``node`` and ``shingles`` of the wanted ``nodes``, made where their texts are read, perhaps with a few others."""
+        n, bits = self.n, marks(self.facts.join(nodes.distinct(), "node", "leftsemi").select("content"))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                batch = batch.filter(marked(bits, batch.column(0)))
                 for a, b in text_slices(batch.column(1)):
-                    sets = [s.view(np.int64) for s in shingle_sets(batch.column(1)[a:b], n)]
-                    yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+                    sets = [s for s in shingle_sets(batch.column(1)[a:b], n) if len(s)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([_set_hash(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"]
+                    )
 
-        wanted = saved(self.facts.join(nodes.distinct(), "node", "leftsemi").select("node", "content"), "wanted-sets")
-        texts = self.docs.join(wanted, "content").select("node", "text").dropDuplicates(["node"])
-        return saved(texts.mapInArrow(run, "node long, shingles array<long>"), "wanted-shingles")
+        sets = self.docs.select(slot("content").alias("slot"), "text").mapInArrow(run, "node long, shingles array<long>")
+        return saved(sets.dropDuplicates(["node"]), "wanted-shingles")
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """Those ``pairs`` ``a``, ``b`` that are similar."""
@@ -176,11 +193,22 @@ class _Sets:
         return possible.join(one, "a").join(other, "b").where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
 
 
-def _regions(described: DataFrame) -> DataFrame:
+def _regions(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The regions ``pivot`` that each ``node`` lies in, with the number of keys ``shared`` there."""
-    keys = described.where("size > 0").select("node", F.explode("keys").alias("key"))
-    pivots = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").drop("last")
-    return saved(keys.join(saved(pivots, "pivots"), "key").groupBy("pivot", "node").agg(F.count("*").alias("shared")), "regions")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_slices(batch.column(0)):
+                sets = [s for s in shingle_sets(batch.column(0)[a:b], n) if len(s)]
+                if sets:
+                    keys = [part_keys(s, percent) for s in sets]
+                    nodes = np.repeat([_set_hash(s) for s in sets], [len(k) for k in keys])
+                    yield pa.RecordBatch.from_pydict({"node": nodes, "key": np.concatenate(keys).view(np.int64)})
+
+    alike = Window.partitionBy("key")
+    keys = docs.select("text").mapInArrow(run, "node long, key long")
+    met = keys.withColumns({"pivot": F.min("node").over(alike), "last": F.max("node").over(alike)}).where("pivot < last")
+    return saved(met.groupBy("pivot", "node").agg(F.count("*").alias("shared")), "regions")
 
 
 def _unsettled(regions: DataFrame, groups: DataFrame, facts: DataFrame) -> DataFrame:
@@ -275,8 +303,8 @@ def _across(sets: _Sets, unsettled: DataFrame) -> DataFrame:
 def similar_texts(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Documents with the hash of their n-gram set, and the ``component`` of each ``node`` that is linked with others."""
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("content"), "text")
-    described = saved(_describe(docs, n, percent, shingle_counts(docs, n)), "shingle-sets")
-    sets, regions = _Sets(docs, described, n, percent), _regions(described)
+    described = saved(_describe(docs, n), "shingle-sets")
+    sets, regions = _Sets(docs, described, n, percent), _regions(docs, n, percent)
 
     nearest = regions.where("pivot != node").groupBy("node").agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("pivot"))
     groups = components(sets.similar(nearest.select(F.col("node").alias("a"), F.col("pivot").alias("b"))))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
 from tidepool.llm.jaccard import shingle_sets
+from tidepool.llm.marks import marked, marks, slot
 from tidepool.llm.store import saved
 from tidepool.llm.wordhash import mix, text_slices, window_hashes
 
@@ -34,8 +35,6 @@ HASHES = BANDS * BAND_ROWS
 BATCH, MISS = 48, 1e-6
 #: Shingles of the documents that the others of a bucket are compared with in one task.
 BLOCK = 1 << 20
-#: Slots that mark wanted texts by hash, 8 MB of bits, and how many are packed at once.
-SLOTS, PAGE = 1 << 26, 1 << 13
 
 _random = np.random.default_rng(20)
 FLIPS = _random.integers(0, 1 << 32, HASHES, np.uint32)
@@ -131,26 +130,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "node").join(other, "pivot").select(*pairs.columns, (100 * common >= percent * union).alias("similar"))
 
 
-def _slot(content: str) -> Column:
-    return F.pmod(F.xxhash64(content), F.lit(SLOTS))
-
-
-def _marks(wanted: DataFrame) -> np.ndarray:
-    """A bit for each slot that some ``content`` falls into."""
-    page = _slot("content").alias("slot")
-    pages = wanted.select(page).groupBy(F.floor(F.col("slot") / PAGE).alias("page")).agg(F.collect_set((F.col("slot") % PAGE).cast("int")).alias("bits"))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [np.packbits(np.bincount(bits.values.to_numpy(), minlength=PAGE) > 0).tobytes() for bits in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed)], ["page", "bits"])
-
-    marks = np.zeros((SLOTS // PAGE, PAGE // 8), np.uint8)
-    for page, bits in pages.mapInArrow(pack, "page long, bits binary").collect():
-        marks[page] = np.frombuffer(bits, np.uint8)
-    return marks.ravel()
-
-
 def _sets(docs: DataFrame, described: DataFrame, rows: DataFrame, n: int) -> DataFrame:
     """The full sets of some ``rows``, read from their texts.
 
@@ -158,17 +137,16 @@ def _sets(docs: DataFrame, described: DataFrame, rows: DataFrame, n: int) -> Dat
     wanted, so that texts are not shuffled, and of the others hardly any set is made.
     """
     wanted = saved(described.join(rows, "row", "leftsemi").select("row", "content"), "wanted-rows")
-    marks = _marks(wanted)
+    bits = marks(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slot = batch.column(1).to_numpy()
-            batch = batch.filter(pa.array((marks[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)))
+            batch = batch.filter(marked(bits, batch.column(1)))
             for a, b in text_slices(batch.column(2)):
                 sets = [s.view(np.int64) for s in shingle_sets(batch.column(2)[a:b], n)]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sets, pa.list_(pa.int64()))], ["content", "shingles"])
 
-    sets = docs.select("content", _slot("content").alias("slot"), "text").mapInArrow(run, "content binary, shingles array<long>")
+    sets = docs.select("content", slot("content").alias("slot"), "text").mapInArrow(run, "content binary, shingles array<long>")
     return sets.join(wanted, "content").select("row", "shingles").dropDuplicates(["row"])
 
 
